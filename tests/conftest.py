@@ -1,43 +1,12 @@
 import os
 import sys
-import tempfile
 
-import pytest
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+import fixtures
 
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-    ckpt = tempfile.mkdtemp(prefix="tradelens-test-")
-    s = (SparkSession.builder.master("local[*]")
-         .appName("tradelens-tests")
-         .config("spark.sql.shuffle.partitions", "8")
-         .config("spark.ui.enabled", "false")
-         .config("spark.sql.session.timeZone", "UTC")
-         .config("spark.checkpoint.dir", ckpt)
-         .getOrCreate())
-    s.sparkContext.setLogLevel("ERROR")
-    yield s
-    s.stop()
-
-
-@pytest.fixture(scope="session")
-def data_dir():
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def sf001(data_dir):
-    return os.path.join(data_dir, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def tiny(data_dir):
-    return os.path.join(data_dir, "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd(data_dir):
-    return os.path.join(data_dir, "odd")
+spark = fixtures.spark
+data_dir = fixtures.data_dir
+sf001 = fixtures.sf001
+tiny = fixtures.tiny
+odd = fixtures.odd
