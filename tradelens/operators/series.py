@@ -59,20 +59,26 @@ def sliding_rows(df: DataFrame, keys: list[str], pos_col: str, value: Column, n:
     return out
 
 
-def dense_rank_global(df: DataFrame, col: str, out_col: str = "rank") -> DataFrame:
-    """1-based dense rank of the distinct values of ``col``, without one-task windows.
+def global_index(df: DataFrame, order: list[str], out_col: str = "index", start: int = 0) -> DataFrame:
+    """Number all rows consecutively from ``start`` in ascending ``order``, without a one-task window.
 
-    Distinct values are range-sorted across partitions and numbered inside
-    each; a table of per-partition counts (one row per partition) gives each
-    partition's offset. The sorted values are checkpointed so both uses see
+    Rows are range-sorted across partitions and numbered inside each; a
+    table of per-partition counts (one row per partition) gives each
+    partition's offset. The sorted rows are checkpointed so both uses see
     the same partitions.
     """
-    vals = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
-    tagged = vals.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_mid"), 33)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
     return (tagged.withColumn("_part", part).join(offsets, "_part")
-            .select(col, (F.col("_off") + local + 1).alias(out_col)))
+            .withColumn(out_col, F.col("_off") + local + F.lit(start))
+            .drop("_mid", "_part", "_off"))
+
+
+def dense_rank_global(df: DataFrame, col: str, out_col: str = "rank") -> DataFrame:
+    """1-based dense rank of the distinct non-null values of ``col``."""
+    vals = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return global_index(vals, [col], out_col, start=1)
