@@ -20,22 +20,24 @@ from tradelens.sources.tables import landed_trades
 BAR_COLUMNS = ["symbol", "trade_timestamp", "low", "high", "open", "close"]
 
 
-def ohlc_bars(trades: DataFrame, width="1 second", key: str = "symbol",
+def ohlc_bars(trades: DataFrame, width="1 second", extra_keys=(),
               time_col: str = "trade_timestamp") -> DataFrame:
-    """One bar per key and bucket holding a trade: low, high, open, close.
+    """One bar per symbol and bucket holding a trade: low, high, open, close.
 
     Buckets are [start, start + width) aligned to 1970-01-01 UTC and carry
     their start. Open and close are the prices of the first and last trade by
-    (trade_timestamp, seq). Empty buckets are absent.
+    (trade_timestamp, seq). Empty buckets are absent. ``extra_keys`` (such as
+    a chunk id) split the series further and lead the output columns.
     """
     w = duration_micros(width)
     order = F.struct(F.col(time_col), F.col("seq"))
+    keys = [*extra_keys, "symbol"]
     return (trades
             .where(F.col("price").isNotNull())
-            .select(F.col(key).alias("symbol"),
+            .select(*keys,
                     bucket_start(F.col(time_col), w).alias("trade_timestamp"),
                     "price", order.alias("_o"))
-            .groupBy("symbol", "trade_timestamp")
+            .groupBy(*keys, "trade_timestamp")
             .agg(F.min("price").alias("low"),
                  F.max("price").alias("high"),
                  F.min_by("price", "_o").alias("open"),
