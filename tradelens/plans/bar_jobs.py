@@ -177,6 +177,9 @@ SELECT symbol, hour_start, count(*) AS n_trades,
        max(lag) FILTER (WHERE lag > 600000000) / 1e6 AS max_lag_seconds
 FROM l GROUP BY ALL HAVING count(*) FILTER (WHERE lag > 600000000) > 0"""
 
+HOURLY_BARS_SQL = "WITH" + _HOURLY_BARS_CTE + """
+SELECT * FROM hourly"""
+
 SERIES_TIME_ORDER_SQL = "WITH" + _HOURLY_BARS_CTE + """
 SELECT symbol, trade_timestamp, close,
        row_number() OVER (PARTITION BY symbol ORDER BY trade_timestamp) AS pos
