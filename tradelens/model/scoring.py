@@ -32,7 +32,15 @@ def predict_column(spark: SparkSession, params: dict, x: Column, n_steps: int =
 
 
 def score_windows(spark: SparkSession, windows: DataFrame, params: dict, keys=("symbol", "trade_timestamp"),
-                  x: str = "x", y: str = "y") -> DataFrame:
-    """keys, y_test (the window's target) and y_pred (the model output)."""
+                  x: str = "x", y: str = "y", spread: bool = True) -> DataFrame:
+    """keys, y_test (the window's target) and y_pred (the model output).
+
+    The forward pass costs far more per byte than adaptive execution's
+    size-based partition merging assumes, so windows are first spread
+    round-robin over twice the cluster's cores (an explicit count, which
+    adaptive execution keeps).
+    """
+    if spread:
+        windows = windows.repartition(max(2 * spark.sparkContext.defaultParallelism, 2))
     return windows.select(*keys, F.col(y).alias("y_test"),
                           predict_column(spark, params, F.col(x)).alias("y_pred"))

@@ -42,6 +42,11 @@ def symbol_prices_job(spark: SparkSession, folder: str) -> DataFrame:
     return symbol_prices(trades_table(spark, folder), ["T", "PHT", "T.U", "AAPL"])
 
 
+def dedup_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed trades with repeats of (uuid, ingest_timestamp) removed, all columns kept."""
+    return landed_trades(trades_table(spark, folder))
+
+
 def ohlc_bars_job(spark: SparkSession, folder: str) -> DataFrame:
     """One-second OHLC bars of every symbol."""
     return B.ohlc_bars(trades_table(spark, folder), "1 second")
@@ -139,6 +144,9 @@ windows AS (
         FROM scaled)
   WHERE len(x) = 10)"""
 
+DEDUP_BATCH_SQL = """
+SELECT DISTINCT uuid, price, symbol, trade_timestamp, volume, ingest_timestamp, seq, conditions FROM trades"""
+
 SYMBOL_PRICES_SQL = """
 SELECT symbol, trade_timestamp, seq, price FROM (
   SELECT DISTINCT uuid, ingest_timestamp, symbol, trade_timestamp, seq, price

@@ -59,7 +59,11 @@ def merge_keyed(spark: SparkSession, batch: DataFrame, table: str, keys: list[st
 
 
 def merge_predictions(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Keep one row per (symbol, trade_timestamp): the greatest doc_id. Rerunning a batch changes nothing."""
+    """Keep one row per (symbol, trade_timestamp): the greatest doc_id. Rerunning a batch changes nothing.
+
+    The table is partitioned by the UTC day of the bar; a batch rewrites only
+    the days it touches.
+    """
     from tradelens.operators.predictions import latest_per_bar
 
     b = batch.select("symbol", "trade_timestamp", "doc_id", "y_test", "y_pred") \
@@ -68,7 +72,7 @@ def merge_predictions(spark: SparkSession, batch: DataFrame, table: str) -> None
     def pick(df):
         return latest_per_bar(df).withColumn("trade_date", utc_date(F.col("trade_timestamp")))
 
-    merge_keyed(spark, b, table, ["symbol", "trade_timestamp"], ["symbol", "trade_date"], pick)
+    merge_keyed(spark, b, table, ["symbol", "trade_timestamp"], ["trade_date"], pick)
 
 
 def read_merged_predictions(spark: SparkSession, table: str) -> DataFrame:

@@ -127,3 +127,30 @@ def score_chunk_rows(spark: SparkSession, rows: DataFrame, params: dict, width="
     scaled = FT.zscore(ohlc_bars(t, width, ["chunk"]), keys)
     win = FT.sequence_windows(scaled, width, FT.LIVE_FEATURES, "close", FT.N_STEPS, keys=keys)
     return score_windows(spark, win, params, keys=("chunk", "symbol", "trade_timestamp"))
+
+
+def predict_chunks(spark: SparkSession, folder: str, params: dict, store: str, metrics_out: str,
+                   checkpoint: str, width="1 second", trigger="600 seconds", columns=None,
+                   clean_source: str | None = None, archive_dir: str | None = None):
+    """The periodic predictor: score each new snapshot chunk once and store the results.
+
+    Per chunk and symbol: bars, z-scores, 10-bar windows and model outputs. The
+    predictions are appended to the store (partitioned by symbol) with a
+    doc_id whose leading 8 hex digits are the run's creation second; per
+    chunk and symbol n, RMSE and MAPE go to ``metrics_out``. A chunk counts as
+    processed only when its micro-batch commits.
+    """
+    import time
+
+    from tradelens.operators.predictions import error_metrics
+    from tradelens.sources.store import append_predictions
+
+    def handle(df, batch_id):
+        run_hex = format(int(time.time()), "08x")
+        preds = score_chunk_rows(spark, df, params, width).persist()
+        doc = F.concat(F.lit(run_hex), F.lpad(F.hex(F.xxhash64("chunk", "symbol", "trade_timestamp")), 16, "0"))
+        append_predictions(preds.withColumn("doc_id", F.lower(doc)), store)
+        write_batch_partition(error_metrics(preds, keys=("chunk", "symbol")), metrics_out, batch_id)
+        preds.unpersist()
+
+    return process_chunks(spark, folder, handle, checkpoint, trigger, None, clean_source, archive_dir, columns)

@@ -23,8 +23,10 @@ from tradelens.streaming.common import run, trigger_kwargs
 def upsert_bars(spark: SparkSession, new_trades: DataFrame, all_trades: DataFrame, table: str, width="1 hour"):
     """Recompute every (symbol, bucket) a new trade falls in, from all trades, and upsert those bars.
 
-    The table is partitioned by symbol and UTC day of the bucket; only
-    partitions holding a touched bucket are rewritten.
+    The table is partitioned by the UTC day of the bucket; only days holding
+    a touched bucket are rewritten. Partitioning by symbol as well would
+    multiply small files without saving work, since new trades touch every
+    busy symbol's latest day anyway.
     """
     w = duration_micros(width)
     touched = new_trades.select("symbol", bucket_start(F.col("trade_timestamp"), w).alias("_b")).distinct()
@@ -32,7 +34,7 @@ def upsert_bars(spark: SparkSession, new_trades: DataFrame, all_trades: DataFram
         .join(touched, ["symbol", "_b"], "left_semi").drop("_b")
     day = F.date_from_unix_date(F.floor(F.unix_micros("trade_timestamp") / F.lit(86_400_000_000)).cast("int"))
     bars = ohlc_bars(hit, width).withColumn("day", day).withColumn("_new", F.lit(True))
-    merge_keyed(spark, bars, table, ["symbol", "trade_timestamp"], ["symbol", "day"], _recomputed_wins)
+    merge_keyed(spark, bars, table, ["symbol", "trade_timestamp"], ["day"], _recomputed_wins)
 
 
 def _recomputed_wins(df: DataFrame) -> DataFrame:
