@@ -85,7 +85,8 @@ def bar_zscore_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_windows(spark: SparkSession, folder: str, horizon: int = 0) -> DataFrame:
-    scaled = FT.zscore(hourly_bars(spark, folder))
+    """Scaled 10-bar windows; the bars are materialized once, since scaling reads them twice."""
+    scaled = FT.zscore(hourly_bars(spark, folder).checkpoint())
     return FT.sequence_windows(scaled, HOURLY, FT.LIVE_FEATURES, "close", FT.N_STEPS, horizon)
 
 
