@@ -105,16 +105,17 @@ def trade_messages(trades: DataFrame, group_size: int = 8) -> DataFrame:
     """Messages of up to ``group_size`` consecutive source positions: group_id, data, type.
 
     Trades repeating a uuid count once; each group's trades are ordered by seq.
-    Groups are bounded by construction, so collecting a group is safe.
+    Copies of a uuid share its seq and so its group, so repeats are removed
+    inside the (bounded) group rather than by a separate shuffle of all trades.
     """
-    t = trades.dropDuplicates(["uuid"])
-    item = F.struct(F.col("seq"), F.col("conditions").alias("c"), F.col("price").alias("p"),
+    item = F.struct(F.col("seq"), F.col("uuid"), F.col("conditions").alias("c"), F.col("price").alias("p"),
                     F.col("symbol").alias("s"), F.unix_millis("trade_timestamp").alias("t"),
                     F.col("volume").alias("v"))
-    grouped = t.groupBy(F.floor(F.col("seq") / group_size).cast("long").alias("group_id")) \
-        .agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    data = F.transform("_items", lambda x: F.struct(x["c"].alias("c"), x["p"].alias("p"), x["s"].alias("s"),
-                                                    x["t"].alias("t"), x["v"].alias("v")))
+    grouped = trades.groupBy(F.floor(F.col("seq") / group_size).cast("long").alias("group_id")) \
+        .agg(F.collect_list(item).alias("_items"))
+    one_per_uuid = F.array_sort(F.array_distinct("_items"))
+    data = F.transform(one_per_uuid, lambda x: F.struct(x["c"].alias("c"), x["p"].alias("p"), x["s"].alias("s"),
+                                                        x["t"].alias("t"), x["v"].alias("v")))
     return grouped.select("group_id", data.alias("data"), F.lit("trade").alias("type"))
 
 
