@@ -94,10 +94,10 @@ def test_edge_frames_against_python(spark):
     rows = [(i, p) for i, p in enumerate(EDGE_PAYLOADS)]
     df = spark.createDataFrame(rows, "frame_id long, payload string").selectExpr(
         "frame_id", "timestamp'2024-05-06 10:00:00' AS received_at", "payload")
-    judged = {r.frame_id: r for r in FR.judge_frames(df).collect()}
+    classified = {r.frame_id: r for r in FR.classify_frames(df).collect()}
     parsed = {r.frame_id: r for r in FR.parse_frames(df).collect()}
     for i, p in rows:
-        assert judged[i].reason == py_reason(p), (p, judged[i].reason)
+        assert classified[i].reason == py_reason(p), (p, classified[i].reason)
         t, data, corrupt = py_parse(p)
         got = parsed[i]
         assert (got.message_type, got.corrupt) == (t, corrupt), p
@@ -110,7 +110,7 @@ def test_edge_frames_against_python(spark):
 def test_frames_against_python(spark, odd):
     frames = read_table(spark, odd, "feed_frames")
     payloads = {r.frame_id: r.payload for r in frames.collect()}
-    got = {r.frame_id: r.reason for r in FR.judge_frames(frames).collect()}
+    got = {r.frame_id: r.reason for r in FR.classify_frames(frames).collect()}
     assert got == {k: py_reason(v) for k, v in payloads.items()}
 
 

@@ -95,7 +95,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     return with_variant(frames).select("frame_id", *message_columns())
 
 
-def judge_frames(frames: DataFrame) -> DataFrame:
+def classify_frames(frames: DataFrame) -> DataFrame:
     """Frames with their parsed message and reject reason (null when accepted)."""
     return with_variant(frames).select("frame_id", "received_at", *message_columns(),
                                        reject_reason().alias("reason"))
@@ -103,11 +103,11 @@ def judge_frames(frames: DataFrame) -> DataFrame:
 
 def valid_frames(frames: DataFrame) -> DataFrame:
     """Accepted frames: frame_id, received_at, message_type and the number of trades."""
-    return (judge_frames(frames).where(F.col("reason").isNull())
+    return (classify_frames(frames).where(F.col("reason").isNull())
             .select("frame_id", "received_at", "message_type", F.size("data").alias("n_trades")))
 
 
 def frame_rejects(frames: DataFrame) -> DataFrame:
     """Frames that may not be published, with the first reason each fails."""
-    return (judge_frames(frames).where(F.col("reason").isNotNull())
+    return (classify_frames(frames).where(F.col("reason").isNotNull())
             .select("frame_id", "received_at", "reason"))

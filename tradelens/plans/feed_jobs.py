@@ -32,7 +32,7 @@ def subscribed_trades(frames: DataFrame, watchlists: DataFrame, watchlist_id: in
     tickers = (watchlists.where(F.col("watchlist_id") == F.lit(watchlist_id))
                .select(F.explode(F.split(F.col("tickers"), ",", -1)).alias("symbol"))
                .where(F.col("symbol") != "").distinct())
-    accepted = FR.judge_frames(frames).where(F.col("reason").isNull())
+    accepted = FR.classify_frames(frames).where(F.col("reason").isNull())
     trades = accepted.select("frame_id", F.posexplode("data").alias("pos", "tr")) \
         .select("frame_id", F.col("pos").cast("int").alias("pos"), F.col("tr.s").alias("symbol"),
                 F.col("tr.p").alias("price"), F.col("tr.t").alias("t"))
@@ -41,11 +41,11 @@ def subscribed_trades(frames: DataFrame, watchlists: DataFrame, watchlist_id: in
 
 def publish_frames(frames: DataFrame):
     """(accepted, rejected): accepted frames with their encoded message, rejects with a reason."""
-    judged = FR.judge_frames(frames).withColumn("_recv_us", F.unix_micros("received_at"))
-    ok = judged.where(F.col("reason").isNull()).withColumnRenamed("message_type", "type")
+    classified = FR.classify_frames(frames).withColumn("_recv_us", F.unix_micros("received_at"))
+    ok = classified.where(F.col("reason").isNull()).withColumnRenamed("message_type", "type")
     encoded = A.encode_column(ok, ["frame_id", "_recv_us"], "data", "type", "value")
     accepted = encoded.select("frame_id", F.timestamp_micros("_recv_us").alias("received_at"), "value")
-    rejected = judged.where(F.col("reason").isNotNull()).select("frame_id", "reason")
+    rejected = classified.where(F.col("reason").isNotNull()).select("frame_id", "reason")
     return accepted, rejected
 
 
@@ -193,7 +193,7 @@ _ELEM_OK = """coalesce(json_type(e) = 'OBJECT'
             AND list_bool_and(list_transform(json_extract(e, '$.c[*]'), lambda i: json_type(i) IN ('VARCHAR', 'NULL'))) IS NOT FALSE)),
    false)"""
 
-_JUDGED_CTE = f"""
+_CLASSIFIED_CTE = f"""
 f AS (SELECT frame_id, received_at, payload,
              coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT', false) AS is_obj
       FROM feed_frames),
@@ -202,26 +202,26 @@ g AS (SELECT *, CASE WHEN is_obj THEN json_type(payload, '$.data') END AS dk,
                 CASE WHEN is_obj AND json_type(payload, '$.data') = 'ARRAY'
                      THEN json_extract(payload, '$.data[*]') END AS elems
       FROM f),
-judged AS (
+classified AS (
   SELECT *, CASE WHEN NOT is_obj THEN 'not_json'
                  WHEN dk IS DISTINCT FROM 'ARRAY' THEN 'no_data'
                  WHEN tk IS DISTINCT FROM 'VARCHAR' THEN 'no_type'
                  WHEN list_bool_and(list_transform(elems, lambda e: {_ELEM_OK})) IS FALSE THEN 'bad_trade' END AS reason
   FROM g)"""
 
-VALID_FRAMES_SQL = "WITH" + _JUDGED_CTE + """
+VALID_FRAMES_SQL = "WITH" + _CLASSIFIED_CTE + """
 SELECT frame_id, received_at, json_extract_string(payload, '$.type') AS message_type,
        CAST(len(elems) AS INTEGER) AS n_trades
-FROM judged WHERE reason IS NULL"""
+FROM classified WHERE reason IS NULL"""
 
-FRAME_REJECTS_SQL = "WITH" + _JUDGED_CTE + """
-SELECT frame_id, received_at, reason FROM judged WHERE reason IS NOT NULL"""
+FRAME_REJECTS_SQL = "WITH" + _CLASSIFIED_CTE + """
+SELECT frame_id, received_at, reason FROM classified WHERE reason IS NOT NULL"""
 
-TICKER_SUBSCRIPTION_SQL = "WITH" + _JUDGED_CTE + """,
+TICKER_SUBSCRIPTION_SQL = "WITH" + _CLASSIFIED_CTE + """,
 tickers AS (SELECT DISTINCT unnest(string_split(tickers, ',')) AS symbol
             FROM watchlists WHERE watchlist_id = 1017),
 trades AS (SELECT frame_id, CAST(i - 1 AS INTEGER) AS pos, elems[i] AS e
-           FROM judged, range(1, len(elems) + 1) r(i) WHERE reason IS NULL)
+           FROM classified, range(1, len(elems) + 1) r(i) WHERE reason IS NULL)
 SELECT frame_id, pos, json_extract_string(e, '$.s') AS symbol,
        CAST(json_extract(e, '$.p') AS DOUBLE) AS price, CAST(json_extract(e, '$.t') AS BIGINT) AS t
 FROM trades WHERE json_extract_string(e, '$.s') IN (SELECT symbol FROM tickers WHERE symbol <> '')"""
