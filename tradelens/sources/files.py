@@ -31,8 +31,10 @@ def read_trade_json(spark: SparkSession, path: str, recursive: bool = False) ->
     """(rows, malformed): landed trades read with the declared schema.
 
     A line that is not valid JSON becomes a row of nulls; ``malformed`` counts
-    those lines. With ``recursive``, every ``*.json`` file under the folder
-    tree is read, at any depth, and other files are ignored.
+    those lines (a lazy text scan of the same files, since Spark will not
+    query the corrupt-record column alone). With ``recursive``, every
+    ``*.json`` file under the folder tree is read, at any depth, and other
+    files are ignored.
     """
     schema = T.StructType([*TRADE.fields, T.StructField(CORRUPT, T.StringType(), True)])
     r = (spark.read.schema(schema).option("mode", "PERMISSIVE")
@@ -43,7 +45,12 @@ def read_trade_json(spark: SparkSession, path: str, recursive: bool = False) ->
     bad = F.col(CORRUPT).isNotNull()
     rows = raw.select(*[F.when(bad, F.lit(None).cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
                         for f in TRADE.fields])
-    malformed = raw.agg(F.count(F.when(bad, 1)).alias("malformed"))
+    t = spark.read
+    if recursive:
+        t = t.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+    lines = t.text(path)
+    malformed = lines.agg(F.count(F.when(F.expr("try_parse_json(value) IS NULL AND trim(value) <> ''"), 1))
+                          .alias("malformed"))
     return rows, malformed
 
 
