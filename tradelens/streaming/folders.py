@@ -87,29 +87,37 @@ def sandbox(spark: SparkSession, folder: str, params: dict, preds_out: str, scal
 
 def chunk_stream(spark: SparkSession, folder: str, max_files: int | None = None,
                  clean_source: str | None = None, archive_dir: str | None = None,
-                 columns=None) -> DataFrame:
-    """New headerless snapshot chunks with ``chunk``, the file's name.
+                 columns=None, chunk_by: str = "file") -> DataFrame:
+    """New headerless snapshot chunks with ``chunk``, the chunk's name.
 
     ``columns`` names the positional columns; the default is the six-column
     hand-off (ingest_timestamp, price, symbol, trade_timestamp, uuid, volume).
+    A chunk is one file (``chunk_by="file"``) or one sub-folder of part files
+    (``chunk_by="folder"``), so a large snapshot can be written in parallel.
     """
     cols = list(columns or [f.name for f in SNAPSHOT.fields])
     r = spark.readStream.schema(", ".join(f"{c} string" for c in cols)).option("header", False)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
+    if chunk_by == "folder":
+        r = r.option("recursiveFileLookup", True).option("pathGlobFilter", "part-*")
     r = _clean(r, clean_source, archive_dir)
-    raw = r.csv(folder).withColumn("chunk", F.col("_metadata.file_name"))
+    name = (F.col("_metadata.file_name") if chunk_by == "file"
+            else F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1))
+    raw = r.csv(folder).withColumn("chunk", name)
     return typed_chunk_rows(raw, cols)
 
 
 def process_chunks(spark: SparkSession, folder: str, fn, checkpoint: str, trigger=None, max_files=None,
-                   clean_source: str | None = None, archive_dir: str | None = None, columns=None):
+                   clean_source: str | None = None, archive_dir: str | None = None, columns=None,
+                   chunk_by: str = "file"):
     """Call ``fn(chunk_rows, batch_id)`` once for the new chunks of each cycle.
 
     A chunk counts as done only when its batch commits, that is when ``fn``
     returns for every symbol in it; a failure leaves it for the next run.
     """
-    q = (chunk_stream(spark, folder, max_files, clean_source, archive_dir, columns).writeStream.foreachBatch(fn)
+    q = (chunk_stream(spark, folder, max_files, clean_source, archive_dir, columns, chunk_by)
+         .writeStream.foreachBatch(fn)
          .option("checkpointLocation", checkpoint).trigger(**trigger_kwargs(trigger)).start())
     return run(q)
 
@@ -131,7 +139,7 @@ def score_chunk_rows(spark: SparkSession, rows: DataFrame, params: dict, width="
 
 def predict_chunks(spark: SparkSession, folder: str, params: dict, store: str, metrics_out: str,
                    checkpoint: str, width="1 second", trigger="600 seconds", columns=None,
-                   clean_source: str | None = None, archive_dir: str | None = None):
+                   clean_source: str | None = None, archive_dir: str | None = None, chunk_by: str = "file"):
     """The periodic predictor: score each new snapshot chunk once and store the results.
 
     Per chunk and symbol: bars, z-scores, 10-bar windows and model outputs. The
@@ -153,4 +161,5 @@ def predict_chunks(spark: SparkSession, folder: str, params: dict, store: str, m
         write_batch_partition(error_metrics(preds, keys=("chunk", "symbol")), metrics_out, batch_id)
         preds.unpersist()
 
-    return process_chunks(spark, folder, handle, checkpoint, trigger, None, clean_source, archive_dir, columns)
+    return process_chunks(spark, folder, handle, checkpoint, trigger, None, clean_source, archive_dir, columns,
+                          chunk_by)
