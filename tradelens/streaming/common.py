@@ -74,3 +74,16 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").format(fmt).save(path))
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A sink's Parquet output with a declared schema; empty when the sink wrote nothing yet.
+
+    ``batch_id`` partition values are read as bigint, not inferred.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(conf).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

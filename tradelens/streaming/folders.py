@@ -18,7 +18,7 @@ from tradelens.operators.bars import ohlc_bars
 from tradelens.schemas import DAILY_CSV, SNAPSHOT
 from tradelens.sources.files import typed_chunk_rows
 from tradelens.sources.tables import landed_trades
-from tradelens.streaming.common import run, trigger_kwargs, write_batch_partition
+from tradelens.streaming.common import read_output, run, trigger_kwargs, write_batch_partition
 
 
 def _clean(reader, clean_source: str | None, archive_dir: str | None):
@@ -56,7 +56,8 @@ def watch_drop_folder(spark: SparkSession, folder: str, out: str, checkpoint: st
 
 
 def file_line_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    rows = read_output(spark, out, "file_name string, trade_date string, batch_id bigint")
+    return rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def sandbox(spark: SparkSession, folder: str, params: dict, preds_out: str, scaled_out: str, checkpoint: str,
