@@ -5,10 +5,10 @@ most ``max_shard_rows`` consecutive windows. Each round broadcasts the
 weights and Adam state; every shard trains ``sync_every`` passes over its
 windows in order, with batch 4 and no shuffling; the shards' weights and
 optimizer state are then averaged, weighted by sample count (federated
-averaging with local epochs, McMahan et al., 2017).
-The averaging is a Spark aggregation over fixed-size slices, so the driver
-only ever holds one model. With a single shard this is exactly sequential
-training.
+averaging with local epochs, McMahan et al., 2017). The averaging is a tree
+aggregation of the shards' model-sized vectors on the executors, so the
+driver only ever holds one model. With a single shard this is exactly
+sequential training.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tradelens.model import lstm as L
 from tradelens.operators.series import global_index
 
-SLICE = 4096
 
 
 def prepare_shards(windows: DataFrame, order: list[str], max_shard_rows: int = 1024) -> DataFrame:
@@ -42,7 +41,7 @@ def train(spark: SparkSession, shards: DataFrame, params: dict, epochs: int = 10
     n_par = sum(int(np.prod(s)) for s in shape_map.values())
     state = {"w": L.flatten(params), "m": np.zeros(n_par), "v": np.zeros(n_par), "t": 0}
     losses = []
-    out_schema = "slice long, vals array<double>, n long, loss double, steps long"
+    out_schema = "n long, losses array<double>, steps long, vec array<double>"
     # One partition per shard, by explicit count: adaptive execution would
     # otherwise merge small shards into one task and train them one by one.
     n_shards = int(shards.agg(F.max("shard")).first()[0]) + 1
@@ -65,30 +64,23 @@ def train(spark: SparkSession, shards: DataFrame, params: dict, epochs: int = 10
             totals = [L.train_epoch(p, opt, x, y, batch_size) for _ in range(local)]
             steps = math.ceil(n / batch_size) * local
             vec = np.concatenate([L.flatten(p), L.flatten(opt.m), L.flatten(opt.v)]) * n
-            rows = [(i, vec[s:s + SLICE], 0, 0.0, 0) for i, s in enumerate(range(0, len(vec), SLICE))]
-            rows += [(-1 - e, np.zeros(0), n, tot, steps * n) for e, tot in enumerate(totals)]
-            return pd.DataFrame(rows, columns=["slice", "vals", "n", "loss", "steps"])
+            return pd.DataFrame({"n": [n], "losses": [np.array(totals)], "steps": [steps * n], "vec": [vec]})
 
         parts = spread.groupBy("shard").applyInPandas(run, out_schema)
-        summed = (parts.select("slice", "n", "loss", "steps", F.posexplode_outer("vals").alias("j", "val"))
-                  .groupBy("slice", "j").agg(F.sum("val").alias("val"), F.sum("n").alias("n"),
-                                             F.sum("loss").alias("loss"), F.sum("steps").alias("steps"))
-                  .groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("j", "val"))).alias("vals"),
-                                        F.sum("n").alias("n"), F.sum("loss").alias("loss"),
-                                        F.sum("steps").alias("steps")))
-        rows = summed.collect()
+        # Sum the shards' weighted vectors on the executors, as a tree, so the
+        # driver receives one model-sized vector however many shards there are.
+        zero = (0, np.zeros(local), 0, np.zeros(3 * n_par))
+        n, loss_sum, step_sum, vec = parts.rdd.map(
+            lambda r: (r.n, np.asarray(r.losses), r.steps, np.asarray(r.vec))
+        ).treeAggregate(zero, lambda a, b: _add(a, b), lambda a, b: _add(a, b), depth=2)
         bc.unpersist()
-        meta = sorted((r for r in rows if r.slice < 0), key=lambda r: -r.slice)
-        n = meta[0].n
-        mean_steps = meta[0].steps / max(n, 1)
-        vec = np.zeros(3 * n_par)
-        for r in rows:
-            if r.slice >= 0:
-                vals = np.array([e.val for e in r.vals], dtype=np.float64)
-                vec[r.slice * SLICE:r.slice * SLICE + len(vals)] = vals
-        vec /= max(n, 1)
+        vec = vec / max(n, 1)
         state = {"w": vec[:n_par], "m": vec[n_par:2 * n_par], "v": vec[2 * n_par:],
-                 "t": state["t"] + int(round(mean_steps))}
-        losses += [r.loss / max(n, 1) for r in meta]
+                 "t": state["t"] + int(round(step_sum / max(n, 1)))}
+        losses += [float(v) / max(n, 1) for v in loss_sum]
         done += local
     return L.unflatten(state["w"], shape_map), losses
+
+
+def _add(a, b):
+    return a[0] + b[0], a[1] + b[1], a[2] + b[2], a[3] + b[3]
