@@ -17,6 +17,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +45,10 @@ def train(spark: SparkSession, shards: DataFrame, params: dict, epochs: int = 10
     out_schema = "n long, losses array<double>, steps long, vec array<double>"
     # One partition per shard, by explicit count: adaptive execution would
     # otherwise merge small shards into one task and train them one by one.
+    # The spread shards are kept for all rounds; a lost executor recomputes
+    # them from the checkpoint, one shuffle away.
     n_shards = int(shards.agg(F.max("shard")).first()[0]) + 1
-    spread = shards.repartition(n_shards, "shard")
+    spread = shards.repartition(n_shards, "shard").persist(StorageLevel.MEMORY_AND_DISK)
     done = 0
     while done < epochs:
         local = min(sync_every, epochs - done)
@@ -79,6 +82,7 @@ def train(spark: SparkSession, shards: DataFrame, params: dict, epochs: int = 10
                  "t": state["t"] + int(round(step_sum / max(n, 1)))}
         losses += [float(v) / max(n, 1) for v in loss_sum]
         done += local
+    spread.unpersist()
     return L.unflatten(state["w"], shape_map), losses
 
 
