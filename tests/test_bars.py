@@ -128,3 +128,23 @@ def test_chrono_split_counts(spark, n, train):
     out = FT.chrono_split(df).groupBy("split").count().collect()
     got = {r.split: r["count"] for r in out}
     assert got.get("train", 0) == train and got.get("test", 0) == n - train
+
+
+def test_positions_bound_groups_under_a_hot_symbol(spark):
+    """One symbol holds most rows; every numbering and window group stays bounded."""
+    from pyspark.sql import functions as F
+    from tradelens.operators.series import sliding_rows, with_positions
+    base = ts("2024-05-06 00:00:00")
+    hot = [("HOT", base + dt.timedelta(seconds=i), float(i)) for i in range(3000)]
+    cold = [("C", base + dt.timedelta(seconds=i * 100), float(i)) for i in range(20)]
+    df = spark.createDataFrame(hot + cold, "symbol string, trade_timestamp timestamp, v double")
+    block_us = 256 * 1_000_000
+    blocks = df.groupBy("symbol", F.floor(F.unix_micros("trade_timestamp") / block_us)).count()
+    assert blocks.agg(F.max("count")).first()[0] <= 256
+    pos = with_positions(df, ["symbol"], "trade_timestamp", block_us)
+    got = {(r.symbol, r.pos): r.v for r in pos.collect()}
+    assert all(got[("HOT", i)] == float(i) for i in range(3000))
+    win = sliding_rows(pos, ["symbol"], "pos", F.col("v"), 10, block_rows=128)
+    rows = win.collect()
+    assert len(rows) == (3000 - 9) + (20 - 9)
+    assert all(r.x == [float(p) for p in range(r.pos - 9, r.pos + 1)] for r in rows)

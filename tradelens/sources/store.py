@@ -17,8 +17,13 @@ PREDICTION_COLUMNS = ["doc_id", "symbol", "trade_timestamp", "y_test", "y_pred"]
 
 
 def append_predictions(preds: DataFrame, store: str) -> None:
-    """Append prediction rows to a store partitioned by symbol; nothing is replaced."""
-    (preds.select(*PREDICTION_COLUMNS)
+    """Append prediction rows to a store partitioned by symbol; nothing is replaced.
+
+    Rows are range-partitioned on (symbol, trade_timestamp) first, so each
+    task writes a contiguous key range (few files per symbol), while a busy
+    symbol is still split by time across tasks.
+    """
+    (preds.select(*PREDICTION_COLUMNS).repartitionByRange("symbol", "trade_timestamp")
      .write.mode("append").partitionBy("symbol").parquet(store))
 
 
@@ -53,7 +58,7 @@ def merge_keyed(spark: SparkSession, batch: DataFrame, table: str, keys: list[st
         merged = pick(stored.unionByName(batch))
     else:
         merged = pick(batch)
-    merged = merged.select(*cols).checkpoint()
+    merged = merged.select(*cols).repartitionByRange(*partition_cols, *keys).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(table))
 

@@ -133,7 +133,9 @@ def score_chunk_rows(spark: SparkSession, rows: DataFrame, params: dict, width="
     if "seq" not in t.columns:
         t = t.withColumn("seq", F.xxhash64("uuid"))
     keys = ["chunk", "symbol"]
-    scaled = FT.zscore(ohlc_bars(t, width, ["chunk"]), keys)
+    # Bars are read by the statistics and the scaling: materialize them once
+    # rather than parse the chunk text again for each.
+    scaled = FT.zscore(ohlc_bars(t, width, ["chunk"]).checkpoint(), keys)
     win = FT.sequence_windows(scaled, width, FT.LIVE_FEATURES, "close", FT.N_STEPS, keys=keys)
     return score_windows(spark, win, params, keys=("chunk", "symbol", "trade_timestamp"))
 
