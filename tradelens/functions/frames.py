@@ -11,71 +11,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INT = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
-_NUM = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
-
 
 def _kind(path_expr: str) -> str:
     return f"schema_of_variant({path_expr})"
 
 
-def _is_num(e: str, f: str) -> str:
-    k = _kind(f"variant_get({e}, '$.{f}')")
-    return f"coalesce({k} IN {_NUM} OR {k} LIKE 'DECIMAL%', false)"
-
-
-def _is_int(e: str, f: str) -> str:
-    k = _kind(f"variant_get({e}, '$.{f}')")
-    return f"coalesce({k} IN {_INT}, false)"
-
+_NUM_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
+_INT_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 
-def _is_str(e: str, f: str) -> str:
-    k = _kind(f"variant_get({e}, '$.{f}')")
-    return f"coalesce({k} = 'STRING', false)"
 
-
-def _c_ok(e: str) -> str:
-    """c is absent, JSON null, or an array of strings and nulls."""
-    c = f"variant_get({e}, '$.c')"
+def _element_kinds(e: str) -> str:
+    """Each data element with the JSON kind of its fields, each computed once."""
     items = f"try_variant_get({e}, '$.c', 'array<variant>')"
-    return (f"({c} IS NULL OR is_variant_null({c}) OR "
+    c_ok = (f"(variant_get({e}, '$.c') IS NULL OR is_variant_null(variant_get({e}, '$.c')) OR "
             f"({items} IS NOT NULL AND forall({items}, i -> i IS NULL OR is_variant_null(i) "
             f"OR schema_of_variant(i) = 'STRING')))")
+    return (f"named_struct('e', {e}, 'obj', coalesce({_kind(e)} LIKE 'OBJECT%', false), "
+            f"'pk', {_field_kind(e, 'p')}, 'vk', {_field_kind(e, 'v')}, "
+            f"'sk', {_field_kind(e, 's')}, 'tk', {_field_kind(e, 't')}, 'c_ok', {c_ok})")
+
+
+def _field_kind(e: str, field: str) -> str:
+    path = "'$." + field + "'"
+    return _kind(f"variant_get({e}, {path})")
 
 
-def _is_obj(e: str) -> str:
-    return f"coalesce(schema_of_variant({e}) LIKE 'OBJECT%', false)"
+def _num(k: str) -> str:
+    return f"coalesce({k} IN {_NUM_KINDS} OR {k} LIKE 'DECIMAL%', false)"
 
 
-def _trade_ok(e: str) -> str:
-    return (f"({_is_obj(e)} AND {_is_num(e, 'p')} AND {_is_num(e, 'v')} AND {_is_str(e, 's')} "
-            f"AND {_is_int(e, 't')} AND {_c_ok(e)})")
+def _trade_ok(k: str) -> str:
+    return (f"({k}.obj AND {_num(k + '.pk')} AND {_num(k + '.vk')} AND coalesce({k}.sk = 'STRING', false) "
+            f"AND coalesce({k}.tk IN {_INT_KINDS}, false) AND {k}.c_ok)")
 
 
-def _trade_struct(e: str) -> str:
+def _trade_struct(k: str) -> str:
     """One data element as (c, p, s, t, v); each field null when absent or of the wrong kind."""
-    return (f"CASE WHEN {_is_obj(e)} THEN named_struct("
-            f"'c', CASE WHEN {_c_ok(e)} THEN try_variant_get({e}, '$.c', 'array<string>') END, "
-            f"'p', CASE WHEN {_is_num(e, 'p')} THEN try_variant_get({e}, '$.p', 'double') END, "
-            f"'s', CASE WHEN {_is_str(e, 's')} THEN try_variant_get({e}, '$.s', 'string') END, "
-            f"'t', CASE WHEN {_is_int(e, 't')} THEN try_variant_get({e}, '$.t', 'bigint') END, "
-            f"'v', CASE WHEN {_is_num(e, 'v')} THEN try_variant_get({e}, '$.v', 'double') END) END")
+    e = f"{k}.e"
+    return (f"CASE WHEN {k}.obj THEN named_struct("
+            f"'c', CASE WHEN {k}.c_ok THEN try_variant_get({e}, '$.c', 'array<string>') END, "
+            f"'p', CASE WHEN {_num(k + '.pk')} THEN try_variant_get({e}, '$.p', 'double') END, "
+            f"'s', CASE WHEN coalesce({k}.sk = 'STRING', false) THEN try_variant_get({e}, '$.s', 'string') END, "
+            f"'t', CASE WHEN coalesce({k}.tk IN {_INT_KINDS}, false) THEN try_variant_get({e}, '$.t', 'bigint') END, "
+            f"'v', CASE WHEN {_num(k + '.vk')} THEN try_variant_get({e}, '$.v', 'double') END) END")
 
 
-_ELEMS = "try_variant_get(_v, '$.data', 'array<variant>')"
 _IS_OBJECT = "coalesce(schema_of_variant(_v) LIKE 'OBJECT%', false)"
+_TYPE_IS_STRING = "coalesce(schema_of_variant(variant_get(_v, '$.type')) = 'STRING', false)"
 
 
 def with_variant(frames: DataFrame, payload: str = "payload") -> DataFrame:
-    return frames.withColumn("_v", F.expr(f"try_parse_json({payload})"))
+    """Parse the payload once into ``_v``, and each data element's field kinds into ``_k``."""
+    v = frames.withColumn("_v", F.expr(f"try_parse_json({payload})"))
+    return v.withColumn("_k", F.expr(
+        f"CASE WHEN {_IS_OBJECT} THEN transform(try_variant_get(_v, '$.data', 'array<variant>'), "
+        f"e -> {_element_kinds('e')}) END"))
 
 
 def message_columns() -> list[Column]:
-    """message_type, data and corrupt of a frame parsed into ``_v``."""
+    """message_type, data and corrupt of a frame parsed by ``with_variant``."""
     return [
-        F.expr(f"CASE WHEN {_IS_OBJECT} AND coalesce(schema_of_variant(variant_get(_v, '$.type')) = 'STRING', false) "
+        F.expr(f"CASE WHEN {_IS_OBJECT} AND {_TYPE_IS_STRING} "
                f"THEN try_variant_get(_v, '$.type', 'string') END").alias("message_type"),
-        F.expr(f"CASE WHEN {_IS_OBJECT} THEN transform({_ELEMS}, e -> {_trade_struct('e')}) END")
+        F.expr(f"transform(_k, k -> {_trade_struct('k')})")
         .cast("array<struct<c:array<string>,p:double,s:string,t:bigint,v:double>>").alias("data"),
         F.expr(f"NOT {_IS_OBJECT}").alias("corrupt"),
     ]
@@ -85,9 +83,9 @@ def reject_reason() -> Column:
     """The first reason a parsed frame may not be published, or null when it may."""
     return F.expr(
         f"CASE WHEN NOT {_IS_OBJECT} THEN 'not_json' "
-        f"WHEN {_ELEMS} IS NULL THEN 'no_data' "
-        f"WHEN NOT coalesce(schema_of_variant(variant_get(_v, '$.type')) = 'STRING', false) THEN 'no_type' "
-        f"WHEN NOT forall({_ELEMS}, e -> {_trade_ok('e')}) THEN 'bad_trade' END")
+        f"WHEN _k IS NULL THEN 'no_data' "
+        f"WHEN NOT {_TYPE_IS_STRING} THEN 'no_type' "
+        f"WHEN NOT forall(_k, k -> {_trade_ok('k')}) THEN 'bad_trade' END")
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
