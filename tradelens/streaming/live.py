@@ -30,7 +30,14 @@ def upsert_bars(spark: SparkSession, new_trades: DataFrame, all_trades: DataFram
     """
     w = duration_micros(width)
     touched = new_trades.select("symbol", bucket_start(F.col("trade_timestamp"), w).alias("_b")).distinct()
-    hit = all_trades.withColumn("_b", bucket_start(F.col("trade_timestamp"), w)) \
+    # The touched buckets' time range bounds the read of all trades, so the
+    # scan skips row groups (or date partitions) outside it.
+    lo, hi = touched.agg(F.min(F.unix_micros("_b")), F.max(F.unix_micros("_b"))).first()
+    if lo is None:
+        return
+    ts = F.col("trade_timestamp")
+    in_range = (ts >= F.timestamp_micros(F.lit(lo))) & (ts < F.timestamp_micros(F.lit(hi + w)))
+    hit = all_trades.where(in_range).withColumn("_b", bucket_start(ts, w)) \
         .join(touched, ["symbol", "_b"], "left_semi").drop("_b")
     day = F.date_from_unix_date(F.floor(F.unix_micros("trade_timestamp") / F.lit(86_400_000_000)).cast("int"))
     bars = ohlc_bars(hit, width).withColumn("day", day).withColumn("_new", F.lit(True))
