@@ -14,9 +14,9 @@ from tradelens.sources import store as S
 from tradelens.sources.tables import read_table
 
 # Report window and symbols used by the registered jobs.
-REPORT_START = _dt.date(2024, 5, 10)
-REPORT_END = _dt.date(2024, 5, 25)
-REPORT_SYMBOL = "UHQLA"
+REPORT_START = _dt.date(2024, 5, 7)
+REPORT_END = _dt.date(2024, 5, 30)
+REPORT_SYMBOL = "T"
 HISTORY_SYMBOL = "TEYXD"
 
 
@@ -94,15 +94,16 @@ FROM predictions GROUP BY ALL"""
 ABS_ERROR_SQL = """
 SELECT doc_id, symbol, trade_timestamp, abs(y_test - y_pred) AS error FROM predictions"""
 
-PREDICTION_RANGE_SQL = """
-SELECT * FROM predictions
-WHERE trade_timestamp > TIMESTAMPTZ '2024-05-10 00:00:00+00' AND trade_timestamp < TIMESTAMPTZ '2024-05-25 00:00:00+00'"""
+_IN_RANGE = (f"trade_timestamp > TIMESTAMPTZ '{REPORT_START} 00:00:00+00' "
+             f"AND trade_timestamp < TIMESTAMPTZ '{REPORT_END} 00:00:00+00'")
+
+PREDICTION_RANGE_SQL = f"""
+SELECT * FROM predictions WHERE {_IN_RANGE}"""
 
 REPORT_ALL_SYMBOLS_SQL = f"""
 SELECT symbol, trade_timestamp, avg(y_test) AS y_test, {_MEAN} AS y_pred,
        abs(avg(y_test) - {_MEAN}) AS error
-FROM predictions
-WHERE trade_timestamp > TIMESTAMPTZ '2024-05-10 00:00:00+00' AND trade_timestamp < TIMESTAMPTZ '2024-05-25 00:00:00+00'
+FROM predictions WHERE {_IN_RANGE}
 GROUP BY ALL"""
 
 PERSISTENCE_BASELINE_SQL = f"""
