@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.session import checkpoint_root
+from tradelens.session import run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder once and read it from there.
+    """Write ``df`` as Parquet to the shared checkpoint folder once and read it from there.
 
-    Lineage ends at the written files, so a lost executor costs a re-read and
-    never a rerun of the steps before.
+    Lineage ends at the written files, so a lost executor costs a re-read and never a rerun
+    of the steps before. Unlike a checkpoint, the files tell the optimizer their size and
+    carry no constraints over, which would pile up in loops.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    path = run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def hash128(*columns: Column) -> list[Column]:

@@ -2,37 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.common import materialize
 
+TASK_LINKS = 500_000
+
 
 def _order(column: str, turn: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(turn), F.col(column)).alias("rank"), F.col(column).alias("node"))
+    """Rank of a node: by its own value in the first round, at random in later ones."""
+    rank = F.xxhash64(F.lit(turn), F.col(column)) if turn else F.lit(0).cast("long")
+    return F.struct(rank.alias("rank"), F.col(column).alias("node"))
 
 
 def link_components(links: DataFrame) -> DataFrame:
-    """Component of every node in ``links`` (columns a, b): rows (node, root).
+    """Component of every node in ``links`` (binary columns a, b): rows (node, root).
 
-    In each round every root joins the neighbour that comes first in a fresh random
-    order, and links are rewritten to the new roots, until no link between two
-    roots is left. A constant share of the roots goes in each round, so long chains take few.
+    While there are more links than one task should hold, every root joins the neighbour that
+    comes first and links are rewritten to the new roots. Stars around their smallest node end in
+    the first such round; from the second on the order is random, which removes a constant
+    share of the roots each time. The links then left fit union-find in one task.
     """
-    edges = materialize(links.select("a", "b").filter("a != b").distinct())
-    roots = materialize(edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-                        .withColumn("root", F.col("node")))
-    turn = 0
-    while not edges.isEmpty():
+    edges, moves = materialize(links.select("a", "b").filter("a != b").distinct()), []
+    while edges.count() > TASK_LINKS:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        turn = len(moves)
         joined = materialize(
             both.groupBy("a").agg(F.min(_order("b", turn)).alias("first"))
-            .select("a", F.least(_order("a", turn), "first")["node"].alias("to")))
+            .select(F.col("a").alias("node"), F.least(_order("a", turn), "first")["node"].alias("root")))
+        moves.append(joined)
         edges = materialize(
-            edges.join(joined, "a").select(F.col("to").alias("x"), "b")
-            .join(joined.select(F.col("a").alias("b"), "to"), "b").select("x", F.col("to").alias("y"))
-            .filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-        roots = materialize(roots.join(joined.withColumnRenamed("a", "root"), "root", "left")
-                            .select("node", F.coalesce("to", "root").alias("root")))
-        turn += 1
-    return roots
+            edges.join(joined.toDF("a", "x"), "a").join(joined.toDF("b", "y"), "b").filter("x != y")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    moves.append(edges.coalesce(1).mapInPandas(union_find, "node binary, root binary"))
+    roots = moves[0]
+    for joined in moves[1:]:
+        roots = (roots.join(joined.toDF("root", "to"), "root", "left")
+                 .select("node", F.coalesce("to", "root").alias("root")))
+    return materialize(roots)
+
+
+def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The smallest connected node of every node in the links of one task."""
+    parent: dict[bytes, bytes] = {}
+
+    def find(node: bytes) -> bytes:
+        while parent.setdefault(node, node) != node:
+            parent[node] = node = parent.setdefault(parent[node], parent[node])
+        return node
+
+    for links in batches:
+        for a, b in zip(links["a"], links["b"]):
+            low, high = sorted((find(bytes(a)), find(bytes(b))))
+            parent[high] = low
+    yield pd.DataFrame({"node": list(parent), "root": [find(node) for node in parent]})

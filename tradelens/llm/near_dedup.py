@@ -53,17 +53,18 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b"))
 
 
-def near_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join every group of similar sets which share buckets, without all pairs.
+def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Component (node, root) of every set with a similar one, without comparing all pairs.
 
     ``members`` has (bucket, node, n). In each round some members of a bucket are its
     pivots: all others not yet known to be in the pivot's component are compared with
     it on full sets, then the pivot leaves. A bucket whose members are all in one component
-    is done. Rounds take four times as many pivots each, so any bucket ends, and every
+    is done. Each round takes 16 times as many pivots, so any bucket ends, and every
     pair of its members was compared or already connected.
     """
     spark = members.sparkSession
     links = spark.createDataFrame([], "a binary, b binary")
+    roots = spark.createDataFrame([], "node binary, root binary")
     members = members.withColumn("root", F.col("node"))
     salts = 1
     while True:
@@ -71,7 +72,7 @@ def near_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                         .filter("low < high").select("bucket"))
         members = materialize(members.join(open_buckets, "bucket", "left_semi"))
         if members.isEmpty():
-            return links
+            return roots
         salt = F.pmod(F.xxhash64(F.lit(salts), "node"), F.lit(salts))
         pivots = materialize(members.groupBy("bucket", salt.alias("salt"))
                              .agg(F.min(F.struct("node", "n", "root")).alias("pivot"))
@@ -87,7 +88,7 @@ def near_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         used = pivots.select("bucket", F.col("pivot.node").alias("node"))
         members = (members.join(used, ["bucket", "node"], "left_anti").drop("root")
                    .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        salts *= 4
+        salts *= 16
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -115,7 +116,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     examples = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "first_id")
     texts = docs.select(F.col(id_col).alias("first_id"), F.col(text_col).alias("text")).join(examples, "first_id")
     sets = materialize(shingle_sets(texts, width).dropDuplicates(["node"]))
-    roots = link_components(near_links(members, sets, percent))
+    roots = linked_sets(members, sets, percent)
     groups = (nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first_id"))
     lowest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = groups.join(lowest, "root").select("node", "component_id")
