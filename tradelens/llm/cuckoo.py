@@ -187,6 +187,7 @@ class LiveIndex:
         nothing = {"key": F.lit(None).cast("long"), "refs": F.lit(None).cast("long")}
         state = (stored.withColumns({"marks": F.lit(None).cast("binary"), "counts": F.lit(None).cast("binary")})
                  .unionByName(self.filters.withColumns(nothing)))
+        changes = changes.toDF(*changes.columns)  # new columns, as both sides may come from one table
         return changes.groupBy("shard").cogroup(state.groupBy("shard"))
 
 
