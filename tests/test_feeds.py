@@ -205,3 +205,17 @@ def test_epoch_millis_exact(spark):
     df = spark.createDataFrame([(m,) for m in ms], "t long")
     got = [r.us for r in df.select(F.unix_micros(J.epoch_millis_to_timestamp(df.t)).alias("us")).collect()]
     assert got == [m * 1000 for m in ms]
+
+
+def test_text_after_the_object_is_not_json(spark):
+    # Made-up frames: one object, then an object with something behind it.
+    good = '{"data":[{"c":null,"p":1.5,"s":"A","t":5,"v":1}],"type":"trade"}'
+    frames = spark.createDataFrame([(1, good), (2, good + " xyz"), (3, good + good), (4, good + "  "), (5, "")],
+                                   "frame_id long, payload string")
+    got = {r.frame_id: r.corrupt for r in FR.parse_frames(frames).collect()}
+    assert got == {1: False, 2: True, 3: True, 4: False, 5: True}
+
+
+def test_number_above_64_bits_is_damage():
+    with pytest.raises(A.AvroError):
+        A._Reader(b"\xff" * 9 + b"\x7f").long()

@@ -87,6 +87,16 @@ def test_store_scan_reads_one_partition(spark, sf001):
     assert S.scan_predictions(spark, store, "uhqla").count() == 0
 
 
+def test_store_keeps_numeric_symbols_and_replaces_retried_batches(spark):
+    store = run_dir(spark, "test-store")
+    rows = spark.createDataFrame([("01", "007", T0, 1.0, 1.0), ("02", "7", T0, 2.0, 2.0)], S_)
+    for _ in range(2):
+        S.append_predictions(rows, store, batch="b1")
+    S.append_predictions(rows.limit(1), store)
+    assert sorted(r.symbol for r in S.read_predictions(spark, store).collect()) == ["007", "007", "7"]
+    assert S.scan_predictions(spark, store, "7").count() == 1
+
+
 def test_upsert_keeps_untouched_partitions(spark):
     table = run_dir(spark, "test-upsert")
     a = spark.createDataFrame([("01", "X", T0, 1.0, 1.0), ("02", "Y", T0, 2.0, 2.0)], S_)

@@ -124,6 +124,8 @@ def test_chunks_are_processed_once(spark):
     write_chunk("2024-05-06.csv", 3)
     FD.process_chunks(spark, folder, record, ck, columns=cols)
     write_chunk("2024-05-07.csv", 2)
+    old = os.path.getmtime(os.path.join(local_path(folder), "2024-05-06.csv")) - 30 * 86400
+    os.utime(os.path.join(local_path(folder), "2024-05-07.csv"), (old, old))  # a late file counts all the same
     FD.process_chunks(spark, folder, record, ck, columns=cols)
     got = sorted((r.chunk, r["count"], r.batch_id) for r in spark.read.parquet(out).collect())
     assert got == [("2024-05-06.csv", 3, 0), ("2024-05-07.csv", 2, 1)]

@@ -104,6 +104,8 @@ class _Reader:
             shift += 7
             if shift > 63:
                 raise AvroError("varint too long")
+        if z >= 1 << 64:
+            raise AvroError("varint above 64 bits")
         return (z >> 1) ^ -(z & 1)
 
     def take(self, n: int) -> bytes:

@@ -62,7 +62,11 @@ _TYPE_IS_STRING = "coalesce(schema_of_variant(variant_get(_v, '$.type')) = 'STRI
 
 def with_variant(frames: DataFrame, payload: str = "payload") -> DataFrame:
     """Parse the payload once into ``_v``, and each data element's field kinds into ``_k``."""
-    v = frames.withColumn("_v", F.expr(f"try_parse_json({payload})"))
+    # The parser stops after the first value. Inside an object with a closing field, text that
+    # follows the payload's value is an error, or the field is missing.
+    v = (frames.withColumn("_w", F.expr(f"try_parse_json(concat('{{\"v\":', {payload}, ',\"end\":true}}'))"))
+         .withColumn("_v", F.expr("CASE WHEN try_variant_get(_w, '$.end', 'boolean') "
+                                  "THEN variant_get(_w, '$.v', 'variant') END")).drop("_w"))
     return v.withColumn("_k", F.expr(
         f"CASE WHEN {_IS_OBJECT} THEN transform(try_variant_get(_v, '$.data', 'array<variant>'), "
         f"e -> {_element_kinds('e')}) END"))
@@ -105,6 +109,12 @@ def valid_frames(frames: DataFrame) -> DataFrame:
             .select("frame_id", "received_at", "message_type", F.size("data").alias("n_trades")))
 
 
+def route_frames(frames: DataFrame, rejects: str) -> DataFrame:
+    """Accepted frames; the others are written to ``rejects`` as Parquet, each with its reason."""
+    frame_rejects(frames).write.parquet(rejects)
+    return valid_frames(frames)
+
+
 def frame_rejects(frames: DataFrame) -> DataFrame:
     """Frames that may not be published, with the first reason each fails."""
     return (classify_frames(frames).where(F.col("reason").isNotNull())

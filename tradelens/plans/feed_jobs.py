@@ -72,7 +72,7 @@ def parse_frames_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_frames_job(spark, folder):
-    return FR.valid_frames(read_table(spark, folder, "feed_frames"))
+    return FR.route_frames(read_table(spark, folder, "feed_frames"), run_dir(spark, "frame-rejects"))
 
 
 def frame_rejects_job(spark, folder):

@@ -73,7 +73,8 @@ def write_snapshot_csv(trades: DataFrame, path: str, columns=SNAPSHOT_COLUMNS, n
     out = trades.select(*columns)
     if n_files:
         out = out.repartition(n_files)
-    (out.write.mode("overwrite").option("header", False).option("timestampFormat", ISO_MICROS).csv(path))
+    (out.write.mode("overwrite").option("header", False).option("timestampFormat", ISO_MICROS)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_snapshot_csv(spark: SparkSession, path: str, columns=SNAPSHOT_COLUMNS) -> DataFrame:

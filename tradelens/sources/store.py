@@ -8,6 +8,8 @@ reads the files it is replacing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +18,33 @@ from tradelens.functions.timefns import utc_date
 PREDICTION_COLUMNS = ["doc_id", "symbol", "trade_timestamp", "y_test", "y_pred"]
 
 
-def append_predictions(preds: DataFrame, store: str) -> None:
-    """Append prediction rows to a store partitioned by symbol; nothing is replaced.
+STORE_SCHEMA = ("doc_id string, trade_timestamp timestamp, y_test double, y_pred double, "
+                "symbol string, batch string")
+
+
+def append_predictions(preds: DataFrame, store: str, batch: str | None = None) -> None:
+    """Append prediction rows to a store partitioned by symbol and batch.
+
+    Writing a named ``batch`` again replaces what it wrote before, so a retried micro-batch
+    leaves no row twice. Without a name every call is a batch of its own.
 
     Rows are range-partitioned on (symbol, trade_timestamp) first, so each
     task writes a contiguous key range (few files per symbol), while a busy
     symbol is still split by time across tasks.
     """
-    (preds.select(*PREDICTION_COLUMNS).repartitionByRange("symbol", "trade_timestamp")
-     .write.mode("append").partitionBy("symbol").parquet(store))
+    (preds.select(*PREDICTION_COLUMNS, F.lit(batch or uuid.uuid4().hex).alias("batch"))
+     .repartitionByRange("symbol", "trade_timestamp")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("symbol", "batch").parquet(store))
 
 
 def read_predictions(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*PREDICTION_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(store).select(*PREDICTION_COLUMNS)
 
 
 def scan_predictions(spark: SparkSession, store: str, symbol: str) -> DataFrame:
     """All stored rows of one symbol; the filter prunes the store to that symbol's partition."""
-    return (spark.read.parquet(store).where(F.col("symbol") == F.lit(symbol))
+    return (spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("symbol") == F.lit(symbol))
             .select("doc_id", "trade_timestamp", "y_test", "y_pred"))
 
 

@@ -15,6 +15,10 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+# File streams by default pass over files that are a week older than the newest; here every file counts.
+ANY_AGE = "36500d"
+
+
 def trigger_kwargs(trigger) -> dict:
     """'available' drains what is there and stops; a duration runs micro-batches on that interval."""
     if trigger in (None, "available", "availableNow"):
@@ -48,7 +52,7 @@ def message_log_stream(spark: SparkSession, path: str | None = None, kafka: dict
                 .option("startingOffsets", "earliest").option("failOnDataLoss", "false").load()
                 .select(F.col("offset").alias("log_offset"), F.col("timestamp").alias("log_time"),
                         F.col("value").alias("payload")))
-    r = spark.readStream.schema(LOG_SCHEMA)
+    r = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     return r.parquet(path)
@@ -56,7 +60,7 @@ def message_log_stream(spark: SparkSession, path: str | None = None, kafka: dict
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None,
                  fmt: str = "parquet", **options) -> DataFrame:
-    r = spark.readStream.schema(schema).format(fmt)
+    r = spark.readStream.schema(schema).format(fmt).option("maxFileAge", ANY_AGE)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     for k, v in options.items():

@@ -18,7 +18,7 @@ from tradelens.operators.bars import ohlc_bars
 from tradelens.schemas import DAILY_CSV, SNAPSHOT
 from tradelens.sources.files import typed_chunk_rows
 from tradelens.sources.tables import landed_trades
-from tradelens.streaming.common import read_output, run, trigger_kwargs, write_batch_partition
+from tradelens.streaming.common import ANY_AGE, read_output, run, trigger_kwargs, write_batch_partition
 
 
 def _clean(reader, clean_source: str | None, archive_dir: str | None):
@@ -32,7 +32,8 @@ def _clean(reader, clean_source: str | None, archive_dir: str | None):
 def daily_drop_stream(spark: SparkSession, folder: str, clean_source: str | None = None,
                       archive_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """New daily CSV files in ``folder``: file_name and the raw row of each data line."""
-    r = spark.readStream.schema(DAILY_CSV).option("header", True).option("pathGlobFilter", "*.csv")
+    r = spark.readStream.schema(DAILY_CSV).option("header", True).option("pathGlobFilter", "*.csv") \
+        .option("maxFileAge", ANY_AGE)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     r = _clean(r, clean_source, archive_dir)
@@ -74,7 +75,8 @@ def sandbox(spark: SparkSession, folder: str, params: dict, preds_out: str, scal
         scaled = FT.zscore(rows, ["file_name"], D.DAILY_PRICES) \
             .select("file_name", "trade_date", *D.DAILY_PRICES)
         (scaled.repartition("file_name").sortWithinPartitions("file_name", "trade_date")
-         .write.mode("append").partitionBy("file_name").option("header", True).csv(scaled_out))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name").option("header", True).csv(scaled_out))
         scaled_ts = scaled.withColumn("_ts", F.to_timestamp("trade_date"))
         win = FT.sequence_windows(scaled_ts, "1 day", FT.DAILY_FEATURES, "close", FT.N_STEPS,
                                   keys=["file_name"], order="_ts").withColumn("trade_date", F.to_date("_ts"))
@@ -97,7 +99,8 @@ def chunk_stream(spark: SparkSession, folder: str, max_files: int | None = None,
     (``chunk_by="folder"``), so a large snapshot can be written in parallel.
     """
     cols = list(columns or [f.name for f in SNAPSHOT.fields])
-    r = spark.readStream.schema(", ".join(f"{c} string" for c in cols)).option("header", False)
+    r = spark.readStream.schema(", ".join(f"{c} string" for c in cols)).option("header", False) \
+        .option("maxFileAge", ANY_AGE)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     if chunk_by == "folder":
@@ -146,21 +149,26 @@ def predict_chunks(spark: SparkSession, folder: str, params: dict, store: str, m
     """The periodic predictor: score each new snapshot chunk once and store the results.
 
     Per chunk and symbol: bars, z-scores, 10-bar windows and model outputs. The
-    predictions are appended to the store (partitioned by symbol) with a
+    predictions are appended to the store, each micro-batch as a part of its own that a
+    retry replaces, with a
     doc_id whose leading 8 hex digits are the run's creation second; per
     chunk and symbol n, RMSE and MAPE go to ``metrics_out``. A chunk counts as
     processed only when its micro-batch commits.
     """
+    import hashlib
     import time
 
     from tradelens.operators.predictions import error_metrics
     from tradelens.sources.store import append_predictions
 
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
     def handle(df, batch_id):
         run_hex = format(int(time.time()), "08x")
         preds = score_chunk_rows(spark, df, params, width).persist()
         doc = F.concat(F.lit(run_hex), F.lpad(F.hex(F.xxhash64("chunk", "symbol", "trade_timestamp")), 16, "0"))
-        append_predictions(preds.withColumn("doc_id", F.lower(doc)), store)
+        append_predictions(preds.withColumn("doc_id", F.lower(doc)), store,
+                           batch=f"{stream}-{batch_id}")
         write_batch_partition(error_metrics(preds, keys=("chunk", "symbol")), metrics_out, batch_id)
         preds.unpersist()
 
