@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.session import run_dir
@@ -38,3 +38,17 @@ def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     Meant for narrow, materialized tables; beyond the bound the join shuffles.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def draw_per_label(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows of each ``label``: those with the smallest ``draw``, a 64-bit hash.
+
+    The label's count tells which hashes can be among them, so only about twice as many
+    rows as wanted are sorted, however many there are. Adds ``turn``, the place from 1.
+    There are few labels: a model holds something for each.
+    """
+    sizes = rows.groupBy("label").agg(F.count("*").alias("rows"))
+    bound = (F.lit(2.0 * most + 100) / F.col("rows") - 0.5) * 2.0**64
+    turn = Window.partitionBy("label").orderBy("draw", "text")
+    return (rows.join(F.broadcast(sizes), "label").filter(F.col("draw").cast("double") <= bound)
+            .withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= most).drop("rows"))

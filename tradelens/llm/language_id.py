@@ -13,10 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelens.llm.common import draw_per_label
+
 SIZE = 1 << 13
 PART = 1 << 16
 LETTER = regex.compile(r"\p{L}")
@@ -72,17 +74,15 @@ def train_language_model(labelled: DataFrame, per_language: int = 600, clusters:
     label are ignored; if none is left, the model knows no language and rejects every text. The rejection bound
     is half of the similarity that 99.9 percent of the sample reach.
     """
-    turn = Window.partitionBy("lang").orderBy("draw", "text")
-    rows = (labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-            .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw"))
-            .withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= per_language)
-            .select("lang", "text").collect())
+    usable = (labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+              .select(F.col(lang_col).alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw")))
+    rows = draw_per_label(usable, per_language).select("label", "text").collect()
     if not rows:
         return LanguageModel(np.ones(SIZE), np.zeros((0, SIZE)), (), 0.0)
     counts = np.array([gram_counts(row["text"]) for row in rows])
     weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1
     vectors = unit(np.log1p(counts) * weights)
-    names = np.array([row["lang"] for row in rows])
+    names = np.array([row["label"] for row in rows])
     centres, languages = [], []
     for lang in sorted(set(names)):
         found = cluster_centres(vectors[names == lang], clusters)

@@ -16,10 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelens.llm.common import draw_per_label
+
 WORD = re.compile(rb"[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 WINDOW, STEP = 40, 34
 SAVINGS = range(1, 8)
@@ -103,10 +105,9 @@ def train_toxicity_model(labelled: DataFrame, per_label: int = 4000, text_col: s
     dictionaries, the third sets the thresholds. Rows without text or label are ignored.
     Without labelled rows every score is 0.5.
     """
-    turn = Window.partitionBy("label").orderBy("draw", "text")
-    rows = (labelled.filter(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-            .select(F.col(label_col).alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw"))
-            .withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= per_label).collect())
+    usable = (labelled.filter(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
+              .select(F.col(label_col).alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw")))
+    rows = draw_per_label(usable, per_label).collect()
     build = [row for row in rows if row["turn"] % 3]
     check = [row for row in rows if row["turn"] % 3 == 0] or build
     ordinary, toxic = marking_words([r["text"] for r in build if r["label"] == 1],
