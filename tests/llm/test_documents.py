@@ -71,6 +71,26 @@ def test_near_duplicates(docs, none):
     assert near_dedup.near_duplicate_groups(none).count() == 0
 
 
+def test_near_duplicates_of_one_template_against_all_pairs(spark):
+    # Made-up texts: one template with a few to many changed words, so only some pairs are alike.
+    random, rows, sets = np.random.default_rng(5), [], []
+    for i in range(150):
+        words = [f"w{j}" for j in range(150)]
+        for j in random.integers(0, 150, 1 + i % 6):
+            words[j] = f"own{i}x{j}"
+        rows.append((i, " ".join(words)))
+        sets.append({tuple(words[j:j + 5]) for j in range(146)})
+    root = list(range(150))
+    for _ in root:  # spread the smallest id along the links until nothing changes
+        step = [min(root[b] for b in range(150) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
+                for a in range(150)]
+        if step == root:
+            break
+        root = step
+    got = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root)) and 1 < len(set(root)) < 150
+
+
 def test_components_of_a_chain(spark, monkeypatch):
     node = lambda i: bytes([i // 256, i % 256])
     links = spark.createDataFrame([(node(i), node(i + 1)) for i in range(300) if i != 150], "a binary, b binary")
