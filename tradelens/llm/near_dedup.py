@@ -56,11 +56,14 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
 def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Component (node, root) of every set with a similar one, without comparing all pairs.
 
-    ``members`` has (bucket, node, n). In each round some members of a bucket are its
+    ``members`` has (bucket, node, n, company). In each round some members of a bucket are its
     pivots: all others not yet known to be in the pivot's component are compared with
     it on full sets, then the pivot leaves. A bucket whose members are all in one component
     is done. Each round takes 16 times as many pivots, so any bucket ends, and every
     pair of its members was compared or already connected.
+
+    Pivots are the members that meet most others over all their buckets. In a group of edited
+    copies that is the text closest to all of them, so one round mostly connects the group.
     """
     spark = members.sparkSession
     links = spark.createDataFrame([], "a binary, b binary")
@@ -75,7 +78,7 @@ def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return roots
         salt = F.pmod(F.xxhash64(F.lit(salts), "node"), F.lit(salts))
         pivots = materialize(members.groupBy("bucket", salt.alias("salt"))
-                             .agg(F.min(F.struct("node", "n", "root")).alias("pivot"))
+                             .agg(F.max(F.struct("company", "node", "n", "root")).alias("pivot"))
                              .select("bucket", "pivot"))
         small, large = F.least("n", "pivot.n"), F.greatest("n", "pivot.n")
         pairs = (members.join(pivots, "bucket")
@@ -111,8 +114,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         prints.filter("node IS NOT NULL").groupBy("node")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
     buckets = nodes.select("node", "n", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = materialize(buckets.join(shared, "bucket", "left_semi"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("held")).filter("held > 1")
+    members = materialize(buckets.join(shared, "bucket"))
+    company = members.groupBy("node").agg(F.sum("held").alias("company"))
+    members = materialize(members.drop("held").join(company, "node"))
     examples = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "first_id")
     texts = docs.select(F.col(id_col).alias("first_id"), F.col(text_col).alias("text")).join(examples, "first_id")
     sets = materialize(shingle_sets(texts, width).dropDuplicates(["node"]))
