@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.common import materialize
@@ -14,6 +14,7 @@ from tradelens.llm.components import link_components
 from tradelens.llm.superminhash import band_hashes, shingles, superminhash
 
 PRINTS = "doc_id long, n_shingles long, node binary, bands array<long>"
+RARE = 16
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, width: int, bands: int, rows: int) -> DataFrame:
@@ -53,6 +54,26 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b"))
 
 
+def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles that at most ``RARE`` of the members' sets hold: rows (item, node, n, root)."""
+    items = (sets.join(members.select("node", "n", "root").distinct(), "node")
+             .select(F.explode("items").alias("item"), "node", "n", "root"))
+    return items.join(items.groupBy("item").count().filter(F.col("count") <= RARE).select("item"), "item")
+
+
+def may_match(a: str, b: str, percent: int) -> Column:
+    """Whether set ``a`` could miss as many shingles in a similar set ``b`` as it has rare ones.
+
+    Of two similar sets, a lacks at most (100 |a| - percent |b|) / (100 + percent) in b. With more
+    rare shingles than that, they share a rare one. Without any, this compares the sizes.
+    """
+    return F.col(f"{a}.rare") * (100 + percent) <= F.col(f"{a}.n") * 100 - F.col(f"{b}.n") * percent
+
+
+def ordered_pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Component (node, root) of every set with a similar one, without comparing all pairs.
 
@@ -60,15 +81,17 @@ def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pivots: all others not yet known to be in the pivot's component are compared with
     it on full sets, then the pivot leaves. A bucket whose members are all in one component
     is done. Each round takes 16 times as many pivots, so any bucket ends, and every
-    pair of its members was compared or already connected.
+    pair of its members was compared, already connected or known to differ.
 
     Pivots are the members that meet most others over all their buckets. In a group of edited
-    copies that is the text closest to all of them, so one round mostly connects the group.
+    copies that is the text closest to all of them, so one round connects those near it. The
+    others differ from it by shingles of their own. So the second round also compares all sets
+    that share a rare shingle; pairs that would have to share one then need no other comparison.
     """
     spark = members.sparkSession
     links = spark.createDataFrame([], "a binary, b binary")
     roots = spark.createDataFrame([], "node binary, root binary")
-    members = members.withColumn("root", F.col("node"))
+    members = members.withColumn("root", F.col("node")).withColumn("rare", F.lit(0).cast("long"))
     salts = 1
     while True:
         open_buckets = (members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
@@ -76,20 +99,26 @@ def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         members = materialize(members.join(open_buckets, "bucket", "left_semi"))
         if members.isEmpty():
             return roots
+        sharing = None
+        if salts == 16:
+            items = materialize(rare_shingles(members, sets))
+            sharing = ordered_pairs(items.alias("x").join(items.alias("y"), (
+                F.col("x.item") == F.col("y.item")) & (F.col("x.node") < F.col("y.node"))
+                & (F.col("x.root") != F.col("y.root"))))
+            own = items.groupBy("node").agg(F.count("*").alias("rare"))
+            members = materialize(members.drop("rare").join(own, "node", "left").fillna(0, ["rare"])
+                                  .filter(F.col("rare") * 100 <= F.col("n") * (100 - percent)))
         salt = F.pmod(F.xxhash64(F.lit(salts), "node"), F.lit(salts))
         pivots = materialize(members.groupBy("bucket", salt.alias("salt"))
-                             .agg(F.max(F.struct("company", "node", "n", "root")).alias("pivot"))
-                             .select("bucket", "pivot"))
-        small, large = F.least("n", "pivot.n"), F.greatest("n", "pivot.n")
-        pairs = (members.join(pivots, "bucket")
-                 .filter((F.col("root") != F.col("pivot.root")) & (small * 100 >= large * percent))
-                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
-                 .distinct())
-        found = materialize(confirmed_links(pairs, sets, percent))
-        links = links.unionByName(found)
+                             .agg(F.max(F.struct("company", "node", "n", "root", "rare")).alias("pivot"))
+                             .select("bucket", "pivot.*"))
+        pairs = ordered_pairs(members.alias("x").join(pivots.alias("y"), (
+            F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
+            & may_match("x", "y", percent) & may_match("y", "x", percent)))
+        pairs = pairs if sharing is None else pairs.unionByName(sharing).distinct()
+        links = links.unionByName(materialize(confirmed_links(pairs, sets, percent)))
         roots = link_components(links)
-        used = pivots.select("bucket", F.col("pivot.node").alias("node"))
-        members = (members.join(used, ["bucket", "node"], "left_anti").drop("root")
+        members = (members.join(pivots.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("root")
                    .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         salts *= 16
 
