@@ -79,9 +79,12 @@ def train_language_model(labelled: DataFrame, per_language: int = 600, clusters:
     rows = draw_per_label(usable, per_language).select("label", "text").collect()
     if not rows:
         return LanguageModel(np.ones(SIZE), np.zeros((0, SIZE)), (), 0.0)
-    counts = np.array([gram_counts(row["text"]) for row in rows])
-    weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1
-    vectors = unit(np.log1p(counts) * weights)
+    vectors = np.empty((len(rows), SIZE), dtype=np.float32)  # filled and scaled in place: the driver holds it once
+    for place, row in enumerate(rows):
+        vectors[place] = gram_counts(row["text"])
+    weights = np.log((1 + len(rows)) / (1 + np.count_nonzero(vectors, axis=0))) + 1
+    for vector in vectors:
+        vector[:] = unit(np.log1p(vector) * weights)
     names = np.array([row["label"] for row in rows])
     centres, languages = [], []
     for lang in sorted(set(names)):
