@@ -155,6 +155,15 @@ def test_words_that_disclose_a_value(spark):
     assert {r.doc_id: r.clean for r in found.collect()}[9] == "<term> came"
 
 
+def test_words_beside_a_value_in_copies_disclose_it(spark):
+    # Made-up signature and number.
+    rows = [(i, "regards, zebulon +1 (234) 555-6789") for i in range(30)] + [(90, "zebulon came"), (91, "regards, all")]
+    rows += [(i, f"regards, number {i}") for i in range(100, 140)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: [s.value for s in r.spans] for r in disclosure.find_disclosures(docs).collect()}
+    assert got[90] == ["zebulon"] and got[91] == []
+
+
 def test_top_k_against_all_pairs(spark):
     random = np.random.default_rng(1)
     vectors = np.concatenate([random.normal(size=(150, 8)), np.repeat(random.normal(size=(1, 8)), 60, axis=0)])

@@ -80,25 +80,25 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}"), F.lit(0)))
 
 
-def revealing_terms(found: DataFrame, min_contexts: int = 3, max_doubt: float = 1.0) -> DataFrame:
+def revealing_terms(found: DataFrame, min_documents: int = 2, max_doubt: float = 1.0) -> DataFrame:
     """Words that disclose a protected value: one column ``term``.
 
     ``found`` has ``text`` and its base ``spans``. A word discloses a value if it stands near it in
-    at least ``min_contexts`` different contexts, and if knowing the word leaves at most
-    ``max_doubt`` bits of doubt about the value: -log2 of the share of the word's documents that
-    hold the value beside it. Copies of a context count once; documents with
-    the word count in full, over the whole corpus.
+    at least ``min_documents`` documents, as one alone can't show that they belong together, and if
+    knowing the word leaves at most ``max_doubt`` bits of doubt about the value: -log2 of the share
+    of the word's documents that hold the value beside it. Every document counts, copies too.
     """
     span = F.col("span")
     context = F.concat_ws(" ", F.substring(F.col("text"), F.greatest(span["start"] - NEAR, F.lit(0)) + 1,
                                            F.least(span["start"], F.lit(NEAR))),
                           F.substring(F.col("text"), span["end"] + 1, F.lit(NEAR)))
-    beside = (found.filter(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
-              .select(F.xxhash64(span["kind"], F.lower(span["value"])).alias("value"), context.alias("context"))
-              .distinct())
-    pairs = materialize(beside.select("value", F.explode(words(F.col("context"))).alias("term"))
-                        .groupBy("value", "term").agg(F.count("*").alias("together"))
-                        .filter(F.col("together") >= min_contexts)
+    beside = (found.filter(F.size("spans") > 0).groupBy("text", "spans").agg(F.count("*").alias("copies"))
+              .select("text", "copies", F.explode("spans").alias("span"))
+              .select(F.xxhash64("text").alias("document"), "copies",
+                      F.xxhash64(span["kind"], F.lower(span["value"])).alias("value"),
+                      F.explode(words(context)).alias("term")).distinct())
+    pairs = materialize(beside.groupBy("value", "term").agg(F.sum("copies").alias("together"))
+                        .filter(F.col("together") >= min_documents)
                         .groupBy("term").agg(F.max("together").alias("together")))
     if pairs.isEmpty():
         return pairs.select("term")
@@ -109,7 +109,7 @@ def revealing_terms(found: DataFrame, min_contexts: int = 3, max_doubt: float =
 
 
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     min_contexts: int = 3, max_doubt: float = 1.0) -> DataFrame:
+                     min_documents: int = 2, max_doubt: float = 1.0) -> DataFrame:
     """``docs`` with ``spans``: structs (kind, start, end, value) by kind, then start.
 
     The kinds are email, ip, card, phone, and term for words that disclose one of those. Every
@@ -119,7 +119,7 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     docs = docs.drop("spans")
     text = F.coalesce(F.col(text_col), F.lit(""))
     terms = revealing_terms(docs.select(text.alias("text")).withColumn("spans", base_spans(F.col("text"))),
-                            min_contexts, max_doubt)
+                            min_documents, max_doubt)
     based = docs.withColumn("spans", base_spans(text))
     if terms.isEmpty():
         return based
