@@ -164,6 +164,16 @@ def test_words_beside_a_value_in_copies_disclose_it(spark):
     assert got[90] == ["zebulon"] and got[91] == []
 
 
+def test_short_and_distant_words_disclose_a_value(spark):
+    # Made-up names, customer number and phone numbers.
+    rows = [(i, f"Kim\nnr 4711 user_9\n\x20sales\n+1 (234) 555-6789\n\nitem {i}") for i in range(5)]
+    rows += [(i, f"sales {i}: 请联系王小明先生，+86 123 4567 8900") for i in range(10, 14)]
+    rows += [(i, f"sales item nr {i} 请联系先生") for i in range(20, 40)] + [(90, "kim, 4711, user_9 or kimono"), (91, "见王小明吗")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: [(s.start, s.value) for s in r.spans] for r in disclosure.find_disclosures(docs).collect()}
+    assert got[90] == [(0, "kim"), (5, "4711"), (11, "user_9")] and got[91] == [(1, "王小明")] and got[20] == []
+
+
 def test_top_k_against_all_pairs(spark):
     random = np.random.default_rng(1)
     vectors = np.concatenate([random.normal(size=(150, 8)), np.repeat(random.normal(size=(1, 8)), 60, axis=0)])

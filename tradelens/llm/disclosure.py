@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import materialize, small_side
+from tradelens.llm.common import hash128, materialize, small_side
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-NEAR = 60
 ENDED = "\x01"
+PARAGRAPH = r"\n[\x20\t\r]*+\n"
+# Thai to Lao, Myanmar, Khmer, kana and Chinese characters: scripts without spaces between words.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+IN_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}_&&[^{UNSPACED}]]"
 
 # A separator that doesn't lead on to another character of its kind is first replaced by a
 # character of the same length. The patterns then need no repeated groups, which
@@ -76,27 +79,49 @@ def labelled(spans: Column, kind: str) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Distinct words of four letters or more, in lower case."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}"), F.lit(0)))
+    """Distinct words and numbers in lower case; in scripts without spaces, every two neighbouring characters."""
+    text = F.lower(text)
+    pairs = F.when(text.rlike(f"[{UNSPACED}]"), F.regexp_extract_all(text, F.lit(f"(?=([{UNSPACED}]{{2}}))"), F.lit(1)))
+    return F.array_distinct(F.concat(F.regexp_extract_all(text, F.lit(f"{IN_WORD}++"), F.lit(0)),
+                                     F.coalesce(pairs, F.expr("CAST(array() AS array<string>)"))))
+
+
+def any_of(terms: Column) -> Column:
+    """A pattern for whole words among ``terms``, and for runs of characters whose pairs are among them."""
+    def one_of(is_pair: bool) -> Column:
+        chosen = F.filter(terms, lambda t: t.rlike(f"^[{UNSPACED}]") == F.lit(is_pair))
+        return F.array_join(F.concat(F.array(F.lit("(?!)")), chosen), "|")
+
+    return F.concat(F.lit(f"(?<!{IN_WORD})(?:"), one_of(False), F.lit(f")(?!{IN_WORD})|(?:(?="), one_of(True), F.lit(").)++."))
 
 
 def revealing_terms(found: DataFrame, min_documents: int = 2, max_doubt: float = 1.0) -> DataFrame:
     """Words that disclose a protected value: one column ``term``.
 
-    ``found`` has ``text`` and its base ``spans``. A word discloses a value if it stands near it in
-    at least ``min_documents`` documents, as one alone can't show that they belong together, and if
-    knowing the word leaves at most ``max_doubt`` bits of doubt about the value: -log2 of the share
-    of the word's documents that hold the value beside it. Every document counts, copies too.
+    ``found`` has ``text`` and its base ``spans``. A word discloses a value if it stands in its
+    paragraph in at least ``min_documents`` documents, as one alone can't show that they belong
+    together, and if knowing the word leaves at most ``max_doubt`` bits of doubt about the value:
+    -log2 of the share of the word's documents that hold the value beside it. Every document
+    counts, copies too.
+
+    Values that share all their paragraphs have the same words beside them, so one stands for all.
     """
-    span = F.col("span")
-    context = F.concat_ws(" ", F.substring(F.col("text"), F.greatest(span["start"] - NEAR, F.lit(0)) + 1,
-                                           F.least(span["start"], F.lit(NEAR))),
-                          F.substring(F.col("text"), span["end"] + 1, F.lit(NEAR)))
-    beside = (found.filter(F.size("spans") > 0).groupBy("text", "spans").agg(F.count("*").alias("copies"))
-              .select("text", "copies", F.explode("spans").alias("span"))
-              .select(F.xxhash64("text").alias("document"), "copies",
-                      F.xxhash64(span["kind"], F.lower(span["value"])).alias("value"),
-                      F.explode(words(context)).alias("term")).distinct())
+    texts = found.filter(F.size("spans") > 0).groupBy("text").agg(F.count("*").alias("copies"))
+    others = generalised_text(F.col("part"), labelled(F.col("spans"), ""))
+    parts = materialize(
+        texts.select(F.xxhash64("text").alias("document"), "copies", F.posexplode(F.split("text", PARAGRAPH)).alias("at", "part"))
+        .withColumn("spans", base_spans(F.col("part"))).filter(F.size("spans") > 0)
+        .select("document", "copies", "at", words(others).alias("terms"),
+                F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], F.lower(s["value"])))).alias("values")))
+    values = parts.select("document", "copies", "at", F.explode("values").alias("value"))
+    places = [F.bit_xor(place).alias(f"place{i}") for i, place in enumerate(hash128(F.col("document"), F.col("at")))]
+    repeated = (values.groupBy("value", "document", "copies").agg(*places)
+                .groupBy("value").agg(F.sum("copies").alias("documents"), F.bit_xor("place0").alias("place0"),
+                                      F.bit_xor("place1").alias("place1"))
+                .filter(F.col("documents") >= min_documents)
+                .groupBy("place0", "place1").agg(F.min("value").alias("value")).select("value"))
+    beside = (values.join(small_side(materialize(repeated)), "value").join(parts.drop("copies", "values"), ["document", "at"])
+              .select("document", "copies", "value", F.explode("terms").alias("term")).distinct())
     pairs = materialize(beside.groupBy("value", "term").agg(F.sum("copies").alias("together"))
                         .filter(F.col("together") >= min_documents)
                         .groupBy("term").agg(F.max("together").alias("together")))
@@ -125,9 +150,8 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return based
     holds = materialize(docs.select(F.col(id_col).alias("_id"), F.explode(words(text)).alias("term"))
                         .join(small_side(terms), "term")
-                        .groupBy("_id").agg(F.array_join(F.collect_set("term"), "|").alias("_terms")))
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.col("_terms"), F.lit(r")(?!\p{L})"))
-    more = F.when(F.col("_terms").isNotNull(), labelled(matches(F.lower(text), pattern), TERM))
+                        .groupBy("_id").agg(F.collect_set("term").alias("_terms")))
+    more = F.when(F.col("_terms").isNotNull(), labelled(matches(F.lower(text), any_of(F.col("_terms"))), TERM))
     return (based.join(small_side(holds), F.col(id_col).eqNullSafe(F.col("_id")), "left")
             .withColumn("spans", F.when(F.col("_terms").isNull(), F.col("spans")).otherwise(F.concat("spans", more)))
             .drop("_id", "_terms"))
