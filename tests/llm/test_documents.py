@@ -218,6 +218,22 @@ def test_toxicity_held_out(spark, none):
     assert toxicity.score_toxicity(none, unlabelled).count() == 0
 
 
+def test_all_marking_words_count(spark):
+    # Made-up words: each toxic text holds four of 200 marking ones.
+    random = np.random.default_rng(4)
+    made = lambda letters, n: ["".join(random.choice(list(letters), 8)) for _ in range(n)]
+    plain, marks = made("abcdefghij", 300), made("qrstuvwxyz", 200)
+    def text(i):
+        words = list(random.choice(plain, 60))
+        if i % 4 == 0:
+            words[5::15] = marks[i % 200:i % 200 + 4]
+        return " ".join(words)
+    docs = spark.createDataFrame([(i, text(i), int(i % 4 == 0)) for i in range(3000)], "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(docs.filter("doc_id < 2400"))
+    scored = toxicity.score_toxicity(docs.filter("doc_id >= 2400 AND toxic = 1"), model).toPandas()
+    assert scored["predicted"].mean() > 0.95
+
+
 def test_pipeline_keeps_clean_documents(spark, odd):
     rows = corpus_pipeline.run(spark, odd)
     assert rows.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"] and "token_ids" in rows.columns

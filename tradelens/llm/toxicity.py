@@ -25,7 +25,7 @@ from tradelens.llm.common import draw_per_label
 WORD = re.compile(rb"[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 WINDOW, STEP = 40, 34
 SAVINGS = range(1, 8)
-COMMON_WORDS, TOXIC_WORDS = 1000, 100
+COMMON_WORDS, FEWEST_MARKS = 5000, 25
 
 
 @dataclass(frozen=True)
@@ -66,11 +66,12 @@ class WindowScorer:
         return out
 
 
-def marking_words(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """Dictionary contents from labelled texts: (ordinary, toxic), the most useful words last.
+def marking_words(toxic: list[str], ordinary: list[str]) -> list[tuple[bytes, bytes]]:
+    """Dictionary contents from labelled texts as pairs (ordinary, toxic), the most useful words last.
 
     Both hold the most common words; the toxic one ends with the words found far more often
-    in toxic texts, so that a match with them is all that tells the two apart.
+    in toxic texts, so that a match with them is all that tells the two apart. Each pair has
+    twice as many of these as the one before, and the last has all.
     """
     def texts_with(texts):
         found = Counter()
@@ -82,9 +83,13 @@ def marking_words(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     common = [word for word, _ in sorted(good.items(), key=lambda x: (-x[1], x[0]))[:COMMON_WORDS]]
     odds = {word: math.log((n + 0.5) / (len(toxic) + 1)) - math.log((good[word] + 0.5) / (len(ordinary) + 1))
             for word, n in bad.items() if n >= 3}
-    marks = sorted((word for word in odds if odds[word] > 3 and bad[word] * odds[word] > 15), key=lambda w: (-bad[w] * odds[w], w))[:TOXIC_WORDS]
+    marks = sorted((word for word in odds if odds[word] > 3 and bad[word] * odds[word] > 15),
+                   key=lambda w: (-bad[w] * odds[w], w))
     base = b" ".join(common[::-1]) + b" "
-    return base.rjust(8), (base + b" ".join(marks[::-1]) + b" ").rjust(8)
+    counts = [FEWEST_MARKS]
+    while counts[-1] < len(marks):
+        counts.append(2 * counts[-1])
+    return [(base.rjust(8), (base + b" ".join(marks[:n][::-1]) + b" ").rjust(8)) for n in counts]
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -97,12 +102,24 @@ def fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np
     return weights
 
 
+def fit_model(ordinary: bytes, toxic: bytes, texts: list[str], labels: np.ndarray) -> tuple[float, ToxicityModel]:
+    """The model with these dictionaries, after its mean log loss on the texts."""
+    scorer = WindowScorer(ordinary, toxic)
+    features = np.array([scorer.features(text) for text in texts])
+    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-9
+    scaled = np.column_stack([(features - centre) / spread, np.ones(len(features))])
+    weights = fit_logistic(scaled, labels)
+    total = scaled @ weights
+    return float(np.mean(np.logaddexp(0, total) - labels * total)), ToxicityModel(ordinary, toxic, centre, spread, weights)
+
+
 def train_toxicity_model(labelled: DataFrame, per_label: int = 4000, text_col: str = "text",
                          label_col: str = "toxic", id_col: str = "doc_id") -> ToxicityModel:
     """Fit on at most ``per_label`` texts of each label (1 toxic, 0 ordinary).
 
     The sample is those with the smallest hashes of their ids. Two of three texts build the
-    dictionaries, the third sets the thresholds. Rows without text or label are ignored.
+    dictionaries, the third sets the thresholds and tells how many marking words serve best: rare
+    words of a text that comes in many copies can mark it by accident. Rows without text or label are ignored.
     Without labelled rows every score is 0.5.
     """
     usable = (labelled.filter(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
@@ -110,14 +127,9 @@ def train_toxicity_model(labelled: DataFrame, per_label: int = 4000, text_col: s
     rows = draw_per_label(usable, per_label).collect()
     build = [row for row in rows if row["turn"] % 3]
     check = [row for row in rows if row["turn"] % 3 == 0] or build
-    ordinary, toxic = marking_words([r["text"] for r in build if r["label"] == 1],
-                                    [r["text"] for r in build if r["label"] == 0])
-    scorer = WindowScorer(ordinary, toxic)
-    features = np.array([scorer.features(row["text"]) for row in check] or [scorer.features("")])
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-9
-    scaled = np.column_stack([(features - centre) / spread, np.ones(len(features))])
-    return ToxicityModel(ordinary, toxic, centre, spread,
-                         fit_logistic(scaled, np.array([row["label"] for row in check] or [0.5])))
+    pairs = marking_words([r["text"] for r in build if r["label"] == 1], [r["text"] for r in build if r["label"] == 0])
+    texts, labels = [row["text"] for row in check] or [""], np.array([row["label"] for row in check] or [0.5])
+    return min((fit_model(*pair, texts, labels) for pair in pairs), key=lambda fit: fit[0])[1]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7,
