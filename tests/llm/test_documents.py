@@ -71,6 +71,16 @@ def test_near_duplicates(docs, none):
     assert near_dedup.near_duplicate_groups(none).count() == 0
 
 
+def test_near_duplicates_with_missing_and_shared_ids(spark):
+    rows = [(None, LONG + "one end"), (5, LONG + "other end")]
+    for i in range(10, 30, 2):
+        text = "".join(f"text{i}word{k} " for k in range(200))
+        rows += [(i, text + "one end"), (i, LONG[::-1] + f"shared {i}"), (i + 1, text + "other end")]
+    got = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.component_id) for r in got}
+    assert found == {(None, 5), (5, 5)} | {(i, c) for i in range(10, 30, 2) for c in (i, 10)} | {(i + 1, i) for i in range(10, 30, 2)}
+
+
 def test_near_duplicates_of_one_template_against_all_pairs(spark):
     # Made-up texts: one template with a few to many changed words, so only some pairs are alike.
     random, rows, sets = np.random.default_rng(5), [], []

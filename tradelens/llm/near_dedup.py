@@ -17,6 +17,11 @@ PRINTS = "doc_id long, n_shingles long, node binary, bands array<long>"
 RARE = 16
 
 
+def set_name(found: np.ndarray) -> bytes | None:
+    """A 128-bit name of a shingle set; an empty one has none."""
+    return hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
+
+
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, width: int, bands: int, rows: int) -> DataFrame:
     """Per document the size of its shingle set, a 128-bit name of the set and its band hashes."""
     def run(batches):
@@ -25,7 +30,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, width: int, bands:
             for text in batch.column(1):
                 found = shingles(text.as_py(), width)
                 sizes.append(len(found))
-                nodes.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
+                nodes.append(set_name(found))
                 hashes.append(band_hashes(superminhash(found, bands * rows), bands) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
@@ -35,14 +40,15 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, width: int, bands:
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """The whole shingle set of each row (node, text): node, items."""
+    """The whole shingle set of each row's ``text`` under its name: node, items."""
     def run(batches):
         for batch in batches:
-            items = [shingles(text.as_py(), width).view(np.int64) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(items, pa.list_(pa.int64()))],
-                                             ["node", "items"])
+            found = [shingles(text.as_py(), width) for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_name(one) for one in found], pa.binary()),
+                 pa.array([one.view(np.int64) for one in found], pa.list_(pa.int64()))], ["node", "items"])
 
-    return docs.select("node", "text").mapInArrow(run, "node binary, items array<long>")
+    return docs.select("text").mapInArrow(run, "node binary, items array<long>")
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,8 +154,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     company = members.groupBy("node").agg(F.sum("held").alias("company"))
     members = materialize(members.drop("held").join(company, "node"))
     examples = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "first_id")
-    texts = docs.select(F.col(id_col).alias("first_id"), F.col(text_col).alias("text")).join(examples, "first_id")
-    sets = materialize(shingle_sets(texts, width).dropDuplicates(["node"]))
+    texts = docs.select(F.col(id_col).cast("long").alias("first_id"), F.col(text_col).alias("text"))
+    # An id can be missing or stand for several texts, so the set's own name tells which rows are meant.
+    texts = texts.join(examples, "first_id", "left_semi").unionByName(texts.filter("first_id IS NULL"))
+    sets = materialize(shingle_sets(texts, width).join(examples, "node", "left_semi").dropDuplicates(["node"]))
     roots = linked_sets(members, sets, percent)
     groups = (nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first_id"))
     lowest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
