@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,3 +57,13 @@ def draw_per_label(rows: DataFrame, most: int) -> DataFrame:
     turn = Window.partitionBy("label").orderBy("draw", "text")
     return (rows.join(F.broadcast(sizes), "label").filter(F.col("draw").cast("double") <= bound)
             .withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= most).drop("rows"))
+
+
+def by_length(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``most`` characters of text, at least one row each."""
+    chars = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(chars):
+        stop = max(at + 1, int(np.searchsorted(chars, (chars[at - 1] if at else 0) + most, "right")))
+        yield batch.slice(at, stop - at)
+        at = stop

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import (byte_bpe, cover_tree, disclosure, exact_dedup, language_id, line_dedup, mixing,
-                           near_dedup, sharding, toxicity)
-from tradelens.llm.common import id_remainder
+from tradelens.llm import (bloom_slices, byte_bpe, cover_tree, disclosure, exact_dedup, language_id, line_dedup,
+                           merkle, mixing, near_dedup, sharding, token_planes, toxicity)
+from tradelens.llm.common import id_remainder, materialize
 from tradelens.llm.cuckoo import LiveIndex
+from tradelens.session import run_dir
 from tradelens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -89,3 +92,31 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's encoding and of its decoding."""
     return byte_bpe.token_digests(documents(spark, folder, "text"), vocabulary_path())
+
+
+def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in token files written in the order of ids and read back."""
+    path = run_dir(spark, "token-ids")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    ordered = token_planes.in_id_order(documents(spark, folder, "text"))
+    token_planes.write_tokens(token_planes.encode_documents(ordered, tokenizer), path)
+    return token_planes.read_tokens(spark, path, "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document in a manifest of the table, checked against a copy.
+
+    In the copy, the text of one document in five is in lower case.
+    """
+    docs = documents(spark, folder, "source", "lang", "n_chars", "text")
+    digest = lambda text: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    changed = digest(F.translate("text", ascii_uppercase, ascii_lowercase))
+    return merkle.merkle_proofs(docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"),
+                                            F.when(id_remainder("doc_id", 5) == 0, changed).alias("found")))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    docs = documents(spark, folder, "text")
+    index = materialize(bloom_slices.build_index(docs))
+    return bloom_slices.search_documents(docs, index, read_table(spark, folder, "benchmark"), k=10)
