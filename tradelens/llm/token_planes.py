@@ -42,7 +42,7 @@ READ_IDS = 16 * BLOCK
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 LATIN = "A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f"
 WORDS = re.compile(f"[{SPACE}]*(?:[{LATIN}]+(?=[!-@\\[-`{{-~])|[^{SPACE}]+)|[{SPACE}]+")
-MAX_WORDS = 150_000
+MAX_WORDS = 300_000
 BATCH_CHARS = 4_000_000
 
 
@@ -59,27 +59,36 @@ class WordCache:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
 
     def encode(self, texts: list[str], end_id: int) -> pa.ListArray:
         """Ids of each text and ``end_id`` after them."""
         split = [WORDS.findall(text) for text in texts]
         words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        ids = [self.known.get(w) or self.older.get(w) for w in distinct]
+        ids = list(map(self.known.get, distinct))
         new = [i for i, known in enumerate(ids) if known is None]
         encoded = self.tokenizer.encode_batch_fast([distinct[i] for i in new], add_special_tokens=False)
         for i, word in zip(new, encoded):
             ids[i] = tuple(word.ids)
-        if len(self.known) > MAX_WORDS:  # words still in use come back from the older table
-            self.known, self.older = {}, self.known
-        self.known.update((w, known) for w, known in zip(distinct, ids) if len(w) < 40)
+        if len(self.known) < MAX_WORDS:  # common words come early
+            self.known.update((distinct[i], ids[i]) for i in new if len(distinct[i]) < 40)
         ends = np.cumsum([len(words) for words in split]) + np.arange(1, len(texts) + 1)
         order = np.full(ends[-1], len(distinct))  # the word after the last is the end id
         order[np.delete(np.arange(len(order)), ends - 1)] = words.indices.to_numpy()
         return joined_lists([*ids, (end_id,)], order, ends)
 
 
+_caches: dict[str, WordCache] = {}
+
+
+def _cache(definition: str) -> WordCache:
+    """One cache per Python worker and tokenizer, so that all its tasks share the words."""
+    if definition not in _caches:
+        _caches.clear()
+        _caches[definition] = WordCache(definition)
+    return _caches[definition]
+
+
 def joined_lists(lists: list[tuple[int, ...]], order: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     """The lists in ``order``, end to end, cut after each of the positions ``ends`` of that order."""
     sizes = np.fromiter(map(len, lists), np.int64, len(lists))
@@ -101,7 +110,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col: s
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        cache = WordCache(definition.value)
+        cache = _cache(definition.value)
         for batch in batches:
             for part in by_length(batch, 1, BATCH_CHARS):
                 ids = cache.encode([text or "" for text in part.column(1).to_pylist()], end_id)
