@@ -31,7 +31,7 @@ TERM = re.compile(rb"[0-9a-z\x80-\xff]+")
 LEVELS = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 64, 128])
 MOST = 1_000_000  # no count of a term weighs more than this
 HASHES = 4
-SLICES_PER_KEY = 8
+SLICES_PER_KEY = 16
 BATCH_CHARS = 4_000_000
 ITEMS_PER_PASS = 500
 BLOCK_DOCUMENTS = 512
@@ -57,7 +57,7 @@ def slice_numbers(hashes: np.ndarray, level: int, n_slices: int) -> np.ndarray:
 
 
 def signature_blocks(doc_ids: pa.Array, texts: pa.Array) -> Iterator[dict]:
-    """Blocks of the given documents, one for each power of two of distinct terms; those without terms are left out."""
+    """Blocks of the given documents, one for each power of two of entries; those without terms are left out."""
     found = [terms_of(text.as_py()) for text in texts]
     lengths = np.fromiter(map(len, found), np.int64, len(found))
     words = pa.array([t for terms in found for t in terms], pa.binary()).dictionary_encode()
@@ -67,7 +67,8 @@ def signature_blocks(doc_ids: pa.Array, texts: pa.Array) -> Iterator[dict]:
     pairs, counts = np.unique(np.repeat(np.arange(len(found)), lengths) * len(vocabulary) + codes, return_counts=True)
     docs, terms = np.divmod(pairs, len(vocabulary))
     hashes = term_hashes(vocabulary.to_pylist())
-    sizes = np.bincount(docs, minlength=len(found))
+    entries = np.searchsorted(LEVELS, counts, "right")  # a term enters at every level its count reaches
+    sizes = np.bincount(docs, entries, len(found))
     classes = np.frexp(sizes)[1]
     alike = [(size_class, np.flatnonzero((classes == size_class) & (sizes > 0))) for size_class in np.unique(classes[sizes > 0])]
     for size_class, members in ((c, m[i:i + BLOCK_DOCUMENTS]) for c, m in alike for i in range(0, len(m), BLOCK_DOCUMENTS)):
