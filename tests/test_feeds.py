@@ -1,5 +1,8 @@
 import json
+import random
 
+import avro_records as R
+import pyarrow as pa
 import pytest
 
 from oracle import assert_same
@@ -113,28 +116,72 @@ def test_frames_against_python(spark, odd):
     assert got == {k: py_reason(v) for k, v in payloads.items()}
 
 
+def encoded(data, msg_type="trade"):
+    return A.encode_messages(pa.array([data], pa.list_(A.ARROW_TRADE)), pa.array([msg_type]))[0].as_py()
+
+
+def decoded(*payloads):
+    """(data, type) of each payload, None for a damaged one."""
+    types, data, ok = A.decode_messages(pa.array(payloads, pa.binary()))
+    return [(d, t) if good else None for t, d, good in zip(types.to_pylist(), data.to_pylist(), ok.to_pylist())]
+
+
+def by_record(payload):
+    try:
+        return R.decode_message(payload)
+    except R.AvroError:
+        return None
+
+
 def test_byte_vectors():
-    assert A.encode_message([], "trade").hex() == "000a7472616465"
+    assert encoded([]).hex() == "000a7472616465"
     one = [{"c": None, "p": 1.0, "s": "A", "t": 1, "v": 2.0}]
-    assert A.encode_message(one, "trade").hex() == "0202000000000000f03f0241020000000000000040000a7472616465"
+    assert encoded(one).hex() == "0202000000000000f03f0241020000000000000040000a7472616465"
     two = [{"c": ["1", None], "p": 1.0, "s": "A", "t": 64, "v": 2.0}]
-    assert A.encode_message(two, "trade").hex() == \
-        "0200040202310000000000000000f03f024180010000000000000040000a7472616465"
-    assert A.decode_message(bytes.fromhex("000a7472616465")) == ([], "trade")
-    with pytest.raises(A.AvroError):
-        A.decode_message(bytes.fromhex("0202000000000000f03f02"))
-    with pytest.raises(A.AvroError):
-        A.decode_message(bytes.fromhex("000a747261646500"))
-    with pytest.raises(A.AvroError):
-        A.decode_message(bytes.fromhex("02040000"))
+    assert encoded(two).hex() == "0200040202310000000000000000f03f024180010000000000000040000a7472616465"
+    cut, longer, bad = "0202000000000000f03f02", "000a747261646500", "02040000"
+    assert decoded(*map(bytes.fromhex, ["000a7472616465", cut, longer, bad])) == [([], "trade"), None, None, None]
+    assert decoded(None) == [None] and decoded() == []
+
+
+def some_messages(rng, n):
+    text = lambda: rng.choice(["", "A", "AAPL", "Ünï", "取引", "x" * 200])
+    big = lambda: rng.choice([0, 1, -1, 63, -64, 64, 2 ** 31, 2 ** 63 - 1, -2 ** 63])
+    trade = lambda: {"c": rng.choice([None, [], [text(), None], [text() for _ in range(70)]]), "p": rng.uniform(-9, 9),
+                     "s": text(), "t": big(), "v": rng.choice([0.0, 1e300, -0.5])}
+    return [([trade() for _ in range(rng.choice([0, 1, 2, 70]))], text()) for _ in range(n)]
+
+
+def test_codec_agrees_with_record_by_record():
+    rng = random.Random(5)
+    messages = some_messages(rng, 300)
+    payloads = [R.encode_message(*m) for m in messages]
+    data, types = zip(*messages)
+    columns = pa.array([None, *data], pa.list_(A.ARROW_TRADE)), pa.array(["", *types])
+    assert A.encode_messages(*columns).to_pylist()[1:] == payloads
+    assert A.encode_messages(*[c.slice(7, 50) for c in columns]).to_pylist() == payloads[6:56]
+    assert decoded(*payloads) == messages
+    # Made up for the test: payloads cut short, lengthened, or with changed bytes.
+    damaged = [p[:rng.randrange(len(p))] for p in payloads] + [p + b"\0" for p in payloads]
+    for p in payloads * 10:
+        p = bytearray(p[:400])
+        for _ in range(rng.randint(1, 3)):
+            p[rng.randrange(len(p))] = rng.choice([0, 1, 2, 3, 0x7F, 0x80, 0xFF, rng.randrange(256)])
+        damaged.append(bytes(p))
+    damaged += [rng.randbytes(rng.randrange(30)) for _ in range(3000)]
+    damaged += [b"\0" + b"\xff" * 9 + last for last in (b"\1", b"\2", b"\x7f", b"\x80\0")]
+    want = [by_record(p) for p in damaged]
+    assert repr(decoded(*damaged)) == repr(want) and 100 < sum(w is not None for w in want)
+    sliced = A.decode_messages(pa.array(damaged, pa.binary()).slice(100, 900))[1].to_pylist()
+    assert repr(sliced) == repr([w and w[0] for w in want[100:1000]])
 
 
 def test_negative_block_counts_decode():
     # An array block may carry a negative count followed by its byte size.
-    body = A.encode_message([{"c": None, "p": 1.0, "s": "A", "t": 1, "v": 2.0}], "trade")
+    body = R.encode_message([{"c": None, "p": 1.0, "s": "A", "t": 1, "v": 2.0}], "trade")
     item = body[1:-7]
     alt = bytes([0x01]) + bytes([len(item) * 2]) + item + b"\x00" + body[-6:]
-    assert A.decode_message(alt)[0] == A.decode_message(body)[0]
+    assert decoded(alt) == decoded(body) != [None]
 
 
 def test_log_round_trip(spark, sf001):
@@ -145,7 +192,7 @@ def test_log_round_trip(spark, sf001):
     for r in rows:
         if r.decoded:
             data = [t.asDict(recursive=True) for t in r.data]
-            assert A.encode_message(data, r.message_type) == bytes(r.payload)
+            assert R.encode_message(data, r.message_type) == bytes(r.payload)
         else:
             bad += 1
             assert r.data is None and r.message_type is None
@@ -161,7 +208,7 @@ def test_encode_trades_round_trip(spark, sf001):
         by_group.setdefault(t.seq // 8, []).append(t)
     assert len(enc) == len(by_group)
     for r in enc:
-        data, typ = A.decode_message(bytes(r.value))
+        data, typ = R.decode_message(bytes(r.value))
         assert typ == "trade"
         exp = sorted(by_group[r.group_id], key=lambda t: t.seq)
         assert [d["p"] for d in data] == [t.price for t in exp]
@@ -176,7 +223,7 @@ def test_published_messages_decode_to_frames(spark, odd):
     assert set(acc) == {k for k, p in payloads.items() if py_reason(p) is None}
     for k, v in acc.items():
         m = json.loads(payloads[k])
-        data, typ = A.decode_message(v)
+        data, typ = R.decode_message(v)
         assert typ == m["type"] and len(data) == len(m["data"])
         for d, e in zip(data, m["data"]):
             assert d["p"] == float(e["p"]) and d["t"] == e["t"] and d["s"] == e["s"] and d["c"] == e.get("c")
@@ -214,8 +261,3 @@ def test_text_after_the_object_is_not_json(spark):
                                    "frame_id long, payload string")
     got = {r.frame_id: r.corrupt for r in FR.parse_frames(frames).collect()}
     assert got == {1: False, 2: True, 3: True, 4: False, 5: True}
-
-
-def test_number_above_64_bits_is_damage():
-    with pytest.raises(A.AvroError):
-        A._Reader(b"\xff" * 9 + b"\x7f").long()

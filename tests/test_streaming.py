@@ -3,10 +3,10 @@ import glob
 import os
 import time
 
+import avro_records as R
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tradelens.functions import avro as A
 from tradelens.schemas import TRADE
 from tradelens.session import local_path, run_dir
 from tradelens.streaming import common as C
@@ -77,7 +77,7 @@ def test_ingest_lands_trades_and_quarantines_damage(spark):
         [],
         [{"c": None, "p": 2.5, "s": "B", "t": -5, "v": 0.0}, {"c": [], "p": 3.0, "s": "A", "t": 7, "v": 1.0}],
     ]
-    payloads = [A.encode_message(m, "trade") for m in msgs]
+    payloads = [R.encode_message(m, "trade") for m in msgs]
     # Made up for the test: a payload cut short, as a damaged log record would be.
     payloads.append(payloads[0][:-3])
     rows = [Row(log_offset=o * 2, log_time=T0, payload=bytearray(p)) for o, p in enumerate(payloads)]
