@@ -254,10 +254,13 @@ def test_epoch_millis_exact(spark):
     assert got == [m * 1000 for m in ms]
 
 
-def test_text_after_the_object_is_not_json(spark):
+def test_only_one_whole_json_value_counts(spark):
     # Made-up frames: one object, then an object with something behind it.
     good = '{"data":[{"c":null,"p":1.5,"s":"A","t":5,"v":1}],"type":"trade"}'
-    frames = spark.createDataFrame([(1, good), (2, good + " xyz"), (3, good + good), (4, good + "  "), (5, "")],
+    cases = [(good, False), (good + " xyz", True), (good + good, True), (good + "  ", False), ("", True),
+             (good + ',"x":1', True), (good + ",1", True), (good + '],["x"', True), (good + ',"x"],["x"', True),
+             ('{"type":"ping","data":[],"type":"trade"}', False), ("[]", True), (None, True)]
+    frames = spark.createDataFrame([(i, payload) for i, (payload, _) in enumerate(cases)],
                                    "frame_id long, payload string")
-    got = {r.frame_id: r.corrupt for r in FR.parse_frames(frames).collect()}
-    assert got == {1: False, 2: True, 3: True, 4: False, 5: True}
+    got = {r.frame_id: (r.corrupt, r.message_type) for r in FR.parse_frames(frames).collect()}
+    assert got == {i: (corrupt, None if corrupt else "trade") for i, (_, corrupt) in enumerate(cases)}

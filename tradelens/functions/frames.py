@@ -61,12 +61,18 @@ _TYPE_IS_STRING = "coalesce(schema_of_variant(variant_get(_v, '$.type')) = 'STRI
 
 
 def with_variant(frames: DataFrame, payload: str = "payload") -> DataFrame:
-    """Parse the payload once into ``_v``, and each data element's field kinds into ``_k``."""
-    # The parser stops after the first value. Inside an object with a closing field, text that
-    # follows the payload's value is an error, or the field is missing.
-    v = (frames.withColumn("_w", F.expr(f"try_parse_json(concat('{{\"v\":', {payload}, ',\"end\":true}}'))"))
-         .withColumn("_v", F.expr("CASE WHEN try_variant_get(_w, '$.end', 'boolean') "
-                                  "THEN variant_get(_w, '$.v', 'variant') END")).drop("_w"))
+    """Parse the payload once into ``_v``, and each data element's field kinds into ``_k``.
+
+    Of a key that an object repeats, the last value counts; the session is set to allow such keys.
+    """
+    frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    # The parser stops after the first value and doesn't look at the rest. Only a payload that is one
+    # whole JSON value makes an array of exactly two items, itself and its own hash.
+    v = (frames.withColumn("_hash", F.sha2(F.col(payload), 256))
+         .withColumn("_pair", F.expr(f"try_variant_get(try_parse_json(concat('[', {payload}, ',\"', _hash, '\"]')), "
+                                     "'$', 'array<variant>')"))
+         .withColumn("_v", F.expr("CASE WHEN size(_pair) = 2 AND try_variant_get(_pair[1], '$', 'string') = _hash "
+                                  "THEN _pair[0] END")).drop("_hash", "_pair"))
     return v.withColumn("_k", F.expr(
         f"CASE WHEN {_IS_OBJECT} THEN transform(try_variant_get(_v, '$.data', 'array<variant>'), "
         f"e -> {_element_kinds('e')}) END"))
@@ -110,9 +116,14 @@ def valid_frames(frames: DataFrame) -> DataFrame:
 
 
 def route_frames(frames: DataFrame, rejects: str) -> DataFrame:
-    """Accepted frames; the others are written to ``rejects`` as Parquet, each with its reason."""
-    frame_rejects(frames).write.parquet(rejects)
-    return valid_frames(frames)
+    """Accepted frames; the others are written to ``rejects`` as Parquet, each with its reason.
+
+    Frames are parsed once; what is kept of them for both parts is checkpointed.
+    """
+    sorted_out = classify_frames(frames).withColumn("n_trades", F.size("data")).drop("data", "corrupt").checkpoint()
+    (sorted_out.where(F.col("reason").isNotNull()).select("frame_id", "received_at", "reason")
+     .write.parquet(rejects))
+    return sorted_out.where(F.col("reason").isNull()).select("frame_id", "received_at", "message_type", "n_trades")
 
 
 def frame_rejects(frames: DataFrame) -> DataFrame:
