@@ -1,17 +1,22 @@
 import datetime as dt
 import glob
 import os
+import random
 import time
 
 import avro_records as R
+import numpy as np
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tradelens.model import lstm as L
+from tradelens.operators.bars import ohlc_bars
 from tradelens.schemas import TRADE
 from tradelens.session import local_path, run_dir
 from tradelens.streaming import common as C
 from tradelens.streaming import folders as FD
 from tradelens.streaming import ingest as IG
+from tradelens.streaming import live as LV
 from tradelens.streaming import trades as TS
 
 T0 = dt.datetime(2024, 5, 6, 14, 0, 0)
@@ -64,13 +69,62 @@ def test_stream_bars_take_late_trades(spark):
     drop_files(spark, src, [[trade("u1", "A", 0.2, 10.0, 1, 1), trade("u2", "A", 0.7, 12.0, 1, 2)],
                             [trade("u3", "A", 5.0, 11.0, 6, 3)],
                             [trade("u4", "A", 0.1, 8.0, 9000, 4)]])
-    TS.stream_bars(C.table_stream(spark, src, TRADE, max_files=1), out, run_dir(spark, "b-ck"), "1 second",
+    TS.stream_bars(spark, C.table_stream(spark, src, TRADE, max_files=1), out, run_dir(spark, "b-ck"), "1 second",
                    trigger=None)
-    got = {r.trade_timestamp: r for r in spark.read.parquet(out).collect()}
+    got = {r.trade_timestamp: r for r in LV.read_bars(spark, out).collect()}
     assert (got[T0].open, got[T0].high, got[T0].low, got[T0].close) == (8.0, 12.0, 8.0, 12.0)
     assert got[T0 + dt.timedelta(seconds=5)].close == 11.0
 
 
+def scores_by_hand(rows, stats, params):
+    """Score of each bar with nine bars before it: bars, scaling and windows in plain Python."""
+    bars = {}
+    for r in sorted(rows, key=lambda r: (r.trade_timestamp, r.seq)):
+        if r.price is not None:
+            hour = r.trade_timestamp.replace(minute=0, second=0, microsecond=0)
+            bars.setdefault((r.symbol, hour), []).append(r.price)
+    scores = {}
+    for s in stats:
+        z = lambda value, name: (value - s[f"{name}_mean"]) / s[f"{name}_std"] if s[f"{name}_std"] else 0.0
+        series = [(hour, z(min(p), "low"), z(max(p), "high"), z(p[0], "open"), z(p[-1], "close"))
+                  for (symbol, hour), p in sorted(bars.items()) if symbol == s["symbol"]]
+        for i in range(9, len(series)):
+            x = np.array([[bar[1:4] for bar in series[i - 9:i + 1]]])
+            scores[s["symbol"], series[i][0]] = (series[i][4], L.forward(params, x)[0])
+    return scores
+
+
+def test_live_scores_follow_late_trades(spark):
+    rng, params = random.Random(3), L.init_params(1)
+    batches, seq = [], 0
+    for day in range(6):
+        rows = []
+        for _ in range(60):
+            seq += 1
+            hours = max(0, day * 8 + rng.randrange(8) - rng.choice([0, 0, 0, 1, 3, 12, 40]))
+            rows.append(trade(f"u{seq}", rng.choice(["A", "A", "B", "C"]), hours * 3600 + rng.randrange(3600),
+                              rng.choice([None, *range(9, 30)]) and float(rng.randrange(9, 30)), seq, seq))
+        batches.append(rows + rows[:3])
+    late = trade("late", "A", 60, 99.0, 9999, 9999)
+    fitted = spark.createDataFrame(batches[0] + batches[1], TRADE).where("symbol <> 'C'")
+    stats = LV.fit_stats(ohlc_bars(fitted, "1 hour"), T0 + dt.timedelta(days=9)).checkpoint()
+    src, table, out, ck = (run_dir(spark, name) for name in ("v-src", "v-bars", "v-out", "v-ck"))
+
+    def follow():
+        LV.score_stream(spark, C.table_stream(spark, src, TRADE, max_files=1), stats, params, table, out, ck, newest=2)
+        return {(r.symbol, r.trade_timestamp): (r.y_test, r.y_pred) for r in LV.read_scores(spark, out).collect()}
+
+    landed = []
+    for new in (batches[:3], batches[3:], [[late]]):  # the stream stops and resumes between them
+        drop_files(spark, src, new)
+        landed += [r for batch in new for r in batch]
+        got, want = follow(), scores_by_hand(landed, [r.asDict() for r in stats.collect()], params)
+        assert got.keys() == want.keys() and {k[0] for k in want} == {"A", "B"}
+        assert all(np.allclose(got[k], want[k], rtol=1e-9) for k in want)
+    batches_written = {r.batch_id for r in spark.read.parquet(out).select("batch_id").distinct().collect()}
+    assert len(batches_written) >= 6  # scores exist after every micro-batch that completes a window
+
+
 def test_ingest_lands_trades_and_quarantines_damage(spark):
     msgs = [
         [{"c": ["1", None], "p": 1.5, "s": "A", "t": 1714988033132, "v": 2.0}],

@@ -44,6 +44,28 @@ def ohlc_bars(trades: DataFrame, width="1 second", extra_keys=(),
                  F.max_by("price", "_o").alias("close")))
 
 
+# What a part of a bar keeps: its extremes, and when its first and last trade happened.
+PART_COLUMNS = ["low", "high", "open_at", "open_seq", "open", "close_at", "close_seq", "close"]
+
+
+def single_trade_parts(trades: DataFrame, width="1 second") -> DataFrame:
+    """Each trade with a price and a symbol as a part of its bar, for ``merge_parts`` to join."""
+    at, seq, price = F.unix_micros("trade_timestamp"), F.coalesce("seq", F.lit(-2 ** 63)), F.col("price")
+    values = dict(zip(PART_COLUMNS, [price, price, at, seq, price, at, seq, price]))
+    return (trades.where(F.col("price").isNotNull() & F.col("symbol").isNotNull())
+            .select("symbol", bucket_start(F.col("trade_timestamp"), duration_micros(width)).alias("trade_timestamp"),
+                    *[value.alias(name) for name, value in values.items()]))
+
+
+def merge_parts(parts: DataFrame, extra_keys=()) -> DataFrame:
+    """One part per bar. Parts can be joined in any order, and again, with the same result."""
+    first, last = F.struct("open_at", "open_seq", "open"), F.struct("close_at", "close_seq", "close")
+    return (parts.groupBy("symbol", "trade_timestamp", *extra_keys)
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min(first).alias("_first"),
+                 F.max(last).alias("_last"))
+            .select("symbol", "trade_timestamp", *extra_keys, "low", "high", "_first.*", "_last.*"))
+
+
 def daily_bars(trades: DataFrame) -> DataFrame:
     """One-day bars per symbol and UTC calendar day, keyed by a date."""
     bars = ohlc_bars(trades, "1 day")

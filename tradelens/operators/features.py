@@ -9,7 +9,7 @@ skew splitting. Windows and ranks go through the bounded blocks of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.timefns import duration_micros
@@ -59,12 +59,17 @@ def scaler_fit(bars: DataFrame, keys=("symbol",), columns=PRICE_COLUMNS) -> Data
             .select(*keys, "s.col", "n", "s.mean", "s.std", "s.min", "s.max"))
 
 
+def standard_score(value: Column, column: str) -> Column:
+    """``value`` scaled by the statistics of ``column`` in the same row; a std of 0 gives 0."""
+    mean, std = F.col(f"{column}_mean"), F.col(f"{column}_std")
+    return F.when(std == 0, F.lit(0.0)).otherwise((value - mean) / std)
+
+
 def zscore_with(df: DataFrame, stats: DataFrame, keys: list[str], columns=PRICE_COLUMNS) -> DataFrame:
     """Scale each column by the wide statistics of its key; a std of 0 gives 0."""
     joined = df.join(stats.select(*keys, *[f"{c}_{s}" for c in columns for s in ("mean", "std")]), keys)
     for c in columns:
-        m, s = F.col(f"{c}_mean"), F.col(f"{c}_std")
-        joined = joined.withColumn(c, F.when(s == 0, F.lit(0.0)).otherwise((F.col(c) - m) / s))
+        joined = joined.withColumn(c, standard_score(F.col(c), c))
     return joined.drop(*[f"{c}_{s}" for c in columns for s in ("mean", "std")])
 
 

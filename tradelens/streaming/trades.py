@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators.bars import ohlc_bars
+from tradelens.operators.bars import merge_parts, single_trade_parts
 from tradelens.schemas import TRADE_COLUMNS
 from tradelens.sources.files import ISO_MICROS, write_snapshot_csv
 from tradelens.sources.tables import landed_trades
+from tradelens.streaming.live import merge_bars
 from tradelens.streaming.common import run, trigger_kwargs, write_batch_partition
 
 
@@ -35,21 +36,20 @@ def append_parquet(stream: DataFrame, out: str, checkpoint: str, trigger=None):
     return run(q)
 
 
-def stream_bars(stream: DataFrame, out: str, checkpoint: str, width="1 second", trigger="600 seconds"):
-    """Keep OHLC bars of all trades so far; each cycle replaces the bar output completely.
+def stream_bars(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, width="1 second",
+                trigger="600 seconds"):
+    """Keep OHLC bars of all trades so far in ``out``; ``live.read_bars`` reads them.
 
-    A complete-mode streaming aggregate: state holds one entry per bar, so a
-    trade landing hours late still updates its own bucket, and each trigger
-    rewrites the whole bar table. Repeats of (uuid, ingest_timestamp) cannot
-    change a bar, so no dedup state is needed.
+    Each cycle joins the new trades into the bars of the days they fall on. The stream itself holds no
+    state, and a trade that lands days late still counts in its own bar. Repeats
+    of (uuid, ingest_timestamp), and cycles that run again, can't change a bar.
     """
-    bars = ohlc_bars(stream, width)
+    def merge(df, batch_id):
+        if not df.isEmpty():
+            merge_bars(spark, merge_parts(single_trade_parts(df, width)), out)
 
-    def replace(df, batch_id):
-        df.write.mode("overwrite").parquet(out)
-
-    q = (bars.writeStream.outputMode("complete").foreachBatch(replace)
-         .option("checkpointLocation", checkpoint).trigger(**trigger_kwargs(trigger)).start())
+    q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+         .trigger(**trigger_kwargs(trigger)).start())
     return run(q)
 
 
