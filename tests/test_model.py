@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import numpy as np
@@ -8,7 +9,7 @@ from oracle import assert_same
 from tradelens.model import lstm as L
 from tradelens.model import store as MS
 from tradelens.model import training as TR
-from tradelens.model.scoring import score_windows
+from tradelens.model.scoring import score_series, score_windows
 from tradelens.plans import model_jobs as J
 from tradelens.session import run_dir
 from tradelens.sources.tables import read_table
@@ -127,6 +128,23 @@ def test_scoring_matches_numpy(spark):
     assert [got[r.k] for r in rows] == pytest.approx(list(want), rel=1e-12)
 
 
+def test_series_scores_match_numpy(spark):
+    rng, p = np.random.default_rng(2), L.init_params(5)
+    series = {"A": rng.normal(size=(2500, 4)), "B": rng.normal(size=(10, 4)), "C": rng.normal(size=(9, 4))}
+    rows = [(s, dt.datetime(2024, 5, 6) + dt.timedelta(hours=3 * i), *map(float, v))
+            for s, values in series.items() for i, v in enumerate(values)]
+    bars = spark.createDataFrame(rows, "symbol string, trade_timestamp timestamp, low double, high double, "
+                                       "open double, close double").repartition(3, "close")
+    got = {(r.symbol, r.pos): (r.y_test, r.y_pred) for r in score_series(spark, bars, p).collect()}
+    want = {}
+    for s, values in series.items():
+        for i in range(9, len(values)):
+            want[s, i] = values[i, 3], L.forward(p, values[None, i - 9:i + 1, :3])[0]
+    assert got.keys() == want.keys()
+    assert all(np.allclose(got[k], want[k], rtol=1e-9) for k in want)
+    assert score_series(spark, bars.limit(0), p).count() == 0
+
+
 def test_save_refuses_non_finite(spark):
     path = run_dir(spark, "test-model-store")
     p = L.init_params(0)
@@ -143,8 +161,8 @@ def test_save_refuses_non_finite(spark):
 def test_prediction_csv_round_trip(spark, tiny):
     from tradelens.model.store import load_params
     _, params = load_params(read_table(spark, tiny, "model_store"))
-    win = J.bar_windows(read_table(spark, tiny, "trades"), "1 hour")
-    preds = score_windows(spark, win, params, keys=("symbol", "pos", "trade_timestamp")).withColumnRenamed("pos", "idx")
+    bars = J.scaled_bars(read_table(spark, tiny, "trades"), "1 hour")
+    preds = score_series(spark, bars, params).withColumnRenamed("pos", "idx")
     out = run_dir(spark, "test-csv")
     J.write_prediction_csv(preds, out)
     back = J.read_prediction_csv(spark, out)

@@ -1,18 +1,25 @@
 """Scoring windows with the LSTM inside Spark tasks.
 
 The weights (31,051 numbers, fixed by the model's shape) are broadcast once;
-each task scores Arrow batches of windows with a vectorized NumPy forward
-pass.
+each task scores Arrow batches with a vectorized NumPy forward pass.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tradelens.functions.timefns import duration_micros
 from tradelens.model import lstm as L
+from tradelens.operators import features as FT
+from tradelens.operators.series import with_positions
 
 
 def predict_column(spark: SparkSession, params: dict, x: Column, n_steps: int = 10,
@@ -32,15 +39,51 @@ def predict_column(spark: SparkSession, params: dict, x: Column, n_steps: int =
 
 
 def score_windows(spark: SparkSession, windows: DataFrame, params: dict, keys=("symbol", "trade_timestamp"),
-                  x: str = "x", y: str = "y", spread: bool = True) -> DataFrame:
-    """keys, y_test (the window's target) and y_pred (the model output).
+                  x: str = "x", y: str = "y") -> DataFrame:
+    """keys, y_test (the window's target) and y_pred (the model output) of finished windows, where they lie."""
+    return windows.select(*keys, F.col(y).alias("y_test"), predict_column(spark, params, F.col(x)).alias("y_pred"))
+
+
+BLOCK_ROWS = 1024
+TASK_ROWS = 8192
+
 
-    The forward pass costs far more per byte than adaptive execution's
-    size-based partition merging assumes, so windows are first spread
-    round-robin over twice the cluster's cores (an explicit count, which
-    adaptive execution keeps).
+def score_series(spark: SparkSession, scaled: DataFrame, params: dict, keys=("symbol",), order: str = "trade_timestamp",
+                 features=FT.LIVE_FEATURES, target: str = "close", width="1 hour") -> DataFrame:
+    """Score every window of ten consecutive rows of each key's series, cut where it is scored.
+
+    Output: keys, ``order`` and ``pos`` of the window's last row, y_test (its ``target``) and y_pred.
+    Series travel in blocks of rows, each with the nine rows before it, so windows, ten times as large, are never
+    shuffled and a long series is scored by many tasks. A task gets about ``TASK_ROWS`` rows: a
+    window costs far more time than its bytes suggest to adaptive execution.
     """
-    if spread:
-        windows = windows.repartition(max(2 * spark.sparkContext.defaultParallelism, 2))
-    return windows.select(*keys, F.col(y).alias("y_test"),
-                          predict_column(spark, params, F.col(x)).alias("y_pred"))
+    before, keys = FT.N_STEPS - 1, list(keys)
+    weights = spark.sparkContext.broadcast({k: np.asarray(v) for k, v in params.items()})
+    placed = with_positions(scaled.dropna(subset=keys), keys, order, duration_micros(width) * 4096)
+    block, last = F.floor(F.col("pos") / BLOCK_ROWS), F.pmod("pos", F.lit(BLOCK_ROWS)) >= BLOCK_ROWS - before
+    rows = placed.select(*keys, order, "pos", F.col(target).cast("double").alias("y_test"), *features,
+                         F.explode(F.when(last, F.array(block, block + 1)).otherwise(F.array(block))).alias("_block"))
+    kept = [*keys, order, "pos", "y_test"]
+
+    def run(batches):
+        L.limit_blas_threads(1)
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            held = table.slice(max(len(table) - before, 0))
+            if len(table) <= before:
+                continue
+            ends = table.slice(before)
+            whole = np.ones(len(ends), bool)  # rows are sorted, so the row nine before is of the same block or none is
+            for column in (*keys, "_block"):
+                same = pc.equal(ends[column], table[column].slice(0, len(ends)))
+                whole &= same.to_numpy()
+            x = np.stack([table[c].to_numpy() for c in features], axis=1)
+            windows = np.lib.stride_tricks.sliding_window_view(x, before + 1, axis=0)[whole].transpose(0, 2, 1)
+            if len(windows):
+                scored = ends.select(kept).filter(pa.array(whole))
+                yield from scored.append_column("y_pred", pa.array(L.forward(weights.value, windows))).to_batches()
+
+    tasks = max(1, math.ceil(scaled.count() / TASK_ROWS))
+    return (rows.repartition(tasks, *keys, "_block").sortWithinPartitions(*keys, "_block", "pos")
+            .mapInArrow(run, T.StructType([*rows.select(kept).schema.fields, T.StructField("y_pred", T.DoubleType())])))
