@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tradelens.llm import (byte_bpe, cover_tree, disclosure, exact_dedup, jobs, language_id, line_dedup, mixing,
                            near_dedup, sharding, toxicity)
+from tradelens.llm.common import materialize
 from tradelens.llm.components import link_components
 from tradelens.llm.cuckoo import CuckooFilter, LiveIndex, Overflow, filled_filter
 
@@ -129,8 +130,23 @@ def test_mix_meets_targets(docs, none):
         assert part["size"].sum() == part["source_size"].iloc[0]
         assert abs(part["taken"].sum() - part["target"].iloc[0]) <= 1
     assert abs(rows.drop_duplicates("source")["target"].sum() - rows["size"].sum()) < 1e-6
-    words = mixing.mixed_documents(docs).select(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0]
-    assert words == rows["taken"].sum() and mixing.mix_sources(none).count() == 0
+    mixed = mixing.mixed_documents(docs).groupBy("doc_id", "text").count().toPandas()
+    texts = {row[:2] for row in ROWS}
+    assert all((r.doc_id, r.text) in texts for r in mixed.itertuples())  # documents stay whole
+    want = rows[rows["size"] > 0].assign(n=lambda r: (r["taken"] / r["size"] + 0.5).astype(int)).groupby("doc_id")["n"].sum()
+    assert mixed.set_index("doc_id")["count"].to_dict() == want[want > 0].to_dict()
+    assert mixing.mix_sources(none).count() == 0
+
+
+OWN = {"rest": 1, "passes": 2, "order": 3, "offset": 4, "first": 5, "size": 6, "score": 7, "edge": 8, "label": 9}
+
+
+def test_columns_of_the_table_keep_their_values(docs):
+    more = docs.select("*", *[F.lit(value).alias(name) for name, value in OWN.items()])
+    for result in (mixing.mixed_documents(more), mixing.mix_sources(more).drop("size"), sharding.assign_shards(more)):
+        for row in result.collect():
+            assert all(row[name] == value for name, value in OWN.items() if name != "size" and name in result.columns)
+    assert {r["size"] for r in mixing.mixed_documents(more).collect()} == {6}
 
 
 def test_encoding_equals_tiktoken(docs):
@@ -141,6 +157,9 @@ def test_encoding_equals_tiktoken(docs):
     encoded = byte_bpe.encode_texts(docs, path)
     for row in encoded.collect():
         assert row.token_ids == reference.encode_ordinary(row.text or "")
+    both = byte_bpe.encode_texts(docs, path, decoded=True)
+    assert sorted(map(str, both.collect())) == sorted(str(r) for r in byte_bpe.decode_tokens(encoded, path)
+                                                      .select(*both.columns).collect())
     back = {r.doc_id: r.text for r in byte_bpe.decode_tokens(encoded, path).collect()}
     assert back == {row[0]: row[1] or "" for row in ROWS}
 
@@ -247,4 +266,25 @@ def test_all_marking_words_count(spark):
 def test_pipeline_keeps_clean_documents(spark, odd):
     rows = corpus_pipeline.run(spark, odd)
     assert rows.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"] and "token_ids" in rows.columns
-    assert rows.select("doc_id").distinct().count() > 700
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = materialize(stage(spark, docs, odd))
+    assert docs.select("doc_id").distinct().count() > 970
+    # The mix takes words of 701 documents. Of those at the edges of budgets, one a source, it leaves out some.
+    drawn = mixing.mix_sources(docs).filter("taken > 0").select("doc_id").distinct()
+    left_out = drawn.join(rows, "doc_id", "left_anti").count()
+    assert drawn.count() > 700 and left_out <= docs.select("source").distinct().count()
+
+
+def test_pipeline_stages_on_odd_tables(spark, docs, none):
+    own = {"score": 1, "size": 2, "rest": 3, "rejected": 4, "n_lines": 5}
+    table = docs.withColumn("n_chars", F.char_length("text").cast("long"))
+    wide = table.select("*", *[F.lit(v).alias(k) for k, v in own.items()])
+    for name, stage in corpus_pipeline.STAGES:
+        for given in (wide, table.limit(0), table.withColumn("lang", F.lit(None).cast("string"))):
+            got = stage(spark, given, "")
+            assert got.columns[:len(given.columns)] == given.columns, name
+            if given is wide:
+                assert {tuple(r[k] for k in own) for r in got.collect()} == {tuple(own.values())}, name
+            else:
+                assert (got.count() == 0) == (given.count() == 0), name

@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelens.llm.common import by_length
+
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TOKEN_IDS = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
 BYTES = [bytes([b]) for b in range(256)]
 LOOKAHEAD = 1024
 MAX_STATES = 300_000
 MAX_PIECES = 300_000
+BATCH_CHARS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -200,21 +203,26 @@ def _machine(ranks: dict[bytes, int], name: str) -> Transducer:
     return _machines[name]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` (array of int), the encoding of each whole text.
 
     ``vocabulary`` is the path of a rank file. No special tokens are used. A null or empty
     text has no tokens; repeated rows have equal tokens; an empty table gives an empty
     result. A column of ``docs`` named token_ids is replaced. The vocabulary is sent to
-    every executor once; its size is fixed by its file.
+    every executor once; its size is fixed by its file. With ``decoded``, ``text_col`` becomes
+    what decoding its tokens gives back, in the same pass.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     docs = docs.drop("token_ids")
+    place = docs.columns.index(text_col)
 
     def run(batches):
         machine = _machine(ranks.value, vocabulary)
-        for batch in batches:
+        for batch in chain.from_iterable(by_length(batch, place, BATCH_CHARS) for batch in batches):
             ids = [np.array(machine.encode(text.as_py() or ""), dtype=np.int32) for text in batch[text_col]]
+            if decoded:
+                texts = ["".join(decode_stream(row.tolist(), machine.words)) for row in ids]
+                batch = batch.set_column(place, text_col, pa.array(texts, pa.string()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))],
                                              [*batch.schema.names, "token_ids"])
 

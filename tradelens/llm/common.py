@@ -27,6 +27,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but ``used`` in one, so that no name in it can clash with an operator's own."""
+    others = [c for c in docs.columns if c not in used]
+    if others == ["_others"]:  # it was done before
+        return docs
+    return docs.select(*used, F.struct(*others).alias("_others")) if others else docs.select(*used)
+
+
+def put_back(df: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """``columns`` of the table that was given to ``set_aside``, then the columns ``added``."""
+    others = df.schema["_others"].dataType.names if "_others" in df.columns else []
+    return df.select(*[F.col("_others")[c].alias(c) if c in others else F.col(c) for c in columns
+                       if c not in added], *added)
+
+
 def hash128(*columns: Column) -> list[Column]:
     """Two independent 64-bit hashes of the columns, together a 128-bit key."""
     return [F.xxhash64(*columns), F.xxhash64(F.lit("second"), *columns)]
@@ -45,7 +60,7 @@ def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def draw_per_label(rows: DataFrame, most: int) -> DataFrame:
+def draw_per_label(rows: DataFrame, most: int, tie: str = "text") -> DataFrame:
     """At most ``most`` rows of each ``label``: those with the smallest ``draw``, a 64-bit hash.
 
     The label's count tells which hashes can be among them, so only about twice as many
@@ -54,7 +69,7 @@ def draw_per_label(rows: DataFrame, most: int) -> DataFrame:
     """
     sizes = rows.groupBy("label").agg(F.count("*").alias("rows"))
     bound = (F.lit(2.0 * most + 100) / F.col("rows") - 0.5) * 2.0**64
-    turn = Window.partitionBy("label").orderBy("draw", "text")
+    turn = Window.partitionBy("label").orderBy("draw", tie)
     return (rows.join(F.broadcast(sizes), "label").filter(F.col("draw").cast("double") <= bound)
             .withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= most).drop("rows"))
 

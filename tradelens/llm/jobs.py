@@ -68,7 +68,7 @@ def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = documents(spark, folder, "text").withColumn("held_out", id_remainder("doc_id", 3) == 1)
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").filter(id_remainder("doc_id", 3) != 1)
-    model = toxicity.train_toxicity_model(docs.join(labels, "doc_id"))
+    model = toxicity.train_toxicity_model(toxicity.labelled_sample(docs, labels))
     return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import WORD, materialize, small_side
+from tradelens.llm.common import WORD, materialize, put_back, set_aside, small_side
 
 SLICES = 4096
 
@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
     A source isn't sorted whole: rows fall into slices of the key, and only the
     slice in which the budget runs out is sorted.
     """
-    docs = docs.drop("size", "source_size", "target", "taken")
+    columns, docs = docs.columns, set_aside(docs, id_col, text_col, source_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 1) / F.lit(float(2 ** 53))
     sized = (docs.withColumn("size", F.regexp_count(text, F.lit(WORD)).cast("long"))
@@ -96,28 +96,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
                        - F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
            .withColumn("_part", F.greatest(F.lit(0), F.least("size", "_left"))).drop("_left"))
     rest = placed.filter(~at_edge).withColumn("_part", F.when(whole, F.col("size")).otherwise(0))
-    return (cut.unionByName(rest)
-            .withColumn("taken", (F.col("passes") * F.col("size") + F.col("_part")).cast("long"))
-            .drop("_key", "_slice", "_part", "passes", "rest", "edge", "before_edge"))
+    taken = (F.col("passes") * F.col("size") + F.col("_part")).cast("long")
+    return put_back(cut.unionByName(rest).withColumn("taken", taken), columns, "size", "source_size", "target", "taken")
 
 
-def first_words(text: Column, words: Column) -> Column:
-    """The text up to the end of its ``words``-th word, white space as it was."""
-    pieces = F.regexp_extract_all(text, F.lit(rf"([\x20\x09-\x0D]*{WORD})"), F.lit(1))
-    return F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), "")
-
-
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    **options) -> DataFrame:
     """The mix as documents with the columns of ``docs``: one row for each pass over a document.
 
-    A document that gives part of its words is cut after its last word taken; one
-    that gives none is left out.
+    Documents stay whole. The one at the edge of a source's budget, of which ``mix_sources`` takes
+    a part, is kept or left out, whichever comes nearer to the budget.
     """
-    text_col = options.get("text_col", "text")
-    mixed = mix_sources(docs, **options).filter("taken > 0")
-    copies = F.transform(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1),
-                         lambda i: F.least(F.col("size"), F.col("taken") - i * F.col("size")))
-    return (mixed.withColumn("_words", F.explode(copies))
-            .withColumn(text_col, F.when(F.col("_words") == F.col("size"), F.col(text_col))
-                        .otherwise(first_words(F.col(text_col), F.col("_words"))))
-            .select(*docs.columns))
+    columns = docs.columns
+    mixed = mix_sources(set_aside(docs, id_col, text_col, source_col), id_col=id_col, text_col=text_col,
+                        source_col=source_col, **options).filter("size > 0")
+    passes = F.round(F.col("taken") / F.col("size")).cast("int")
+    return put_back(mixed.withColumn("taken", F.explode(F.array_repeat(F.lit(1), passes))), columns)

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import materialize, small_side
+from tradelens.llm.common import materialize, put_back, set_aside, small_side
 
 TEXT_BITS, ID_BITS = 42, 20
 PROBES = 64
@@ -107,14 +107,15 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", tex
     named like an added one are replaced. ``columns`` names the columns of ``docs`` to
     carry through the exchange, all by default.
     """
-    docs = docs.drop("size", "text_crc32", "shard", "slot", "sort_key")
     columns = docs.columns if columns is None else columns
+    docs = set_aside(docs.select(*dict.fromkeys([id_col, text_col, *columns])), id_col, text_col)
     keyed = with_sort_key(docs, id_col, text_col)
     counted = materialize(keyed.select("sort_key", "size"))
     splitters, _ = find_splitters(counted, shards, tolerance)
     shard = sum((F.when(F.col("sort_key") >= s, 1).otherwise(0) for s in splitters), F.lit(0))
-    sharded = keyed.select(*columns, "size", "text_crc32", "sort_key", shard.cast("int").alias("shard"))
-    return number_slots(sharded, id_col)
+    carried = [c for c in docs.columns if c != text_col or text_col in columns]
+    sharded = keyed.select(*carried, "size", "text_crc32", "sort_key", shard.cast("int").alias("shard"))
+    return put_back(number_slots(sharded, id_col), columns, "size", "text_crc32", "shard", "slot")
 
 
 def number_slots(sharded: DataFrame, id_col: str) -> DataFrame:

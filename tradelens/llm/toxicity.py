@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelens.llm.common import draw_per_label
+from tradelens.llm.common import draw_per_label, materialize
 
 WORD = re.compile(rb"[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 WINDOW, STEP = 40, 34
@@ -113,6 +113,20 @@ def fit_model(ordinary: bytes, toxic: bytes, texts: list[str], labels: np.ndarra
     return float(np.mean(np.logaddexp(0, total) - labels * total)), ToxicityModel(ordinary, toxic, centre, spread, weights)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 4000, text_col: str = "text",
+                    label_col: str = "toxic", id_col: str = "doc_id") -> DataFrame:
+    """Texts and labels to train on, where labels have a table of their own.
+
+    At most ``per_label`` ids of each label are drawn, by their hashes, and only then are their texts
+    fetched. Rows of ``docs`` without text or label are left out.
+    """
+    with_text = docs.filter(F.col(text_col).isNotNull()).select(id_col)
+    labels = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label"))
+    ids = with_text.join(labels, id_col).withColumn("draw", F.xxhash64(id_col))
+    chosen = materialize(draw_per_label(ids, per_label, id_col).select(id_col, F.col("label").alias(label_col)).distinct())
+    return docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
+
+
 def train_toxicity_model(labelled: DataFrame, per_label: int = 4000, text_col: str = "text",
                          label_col: str = "toxic", id_col: str = "doc_id") -> ToxicityModel:
     """Fit on at most ``per_label`` texts of each label (1 toxic, 0 ordinary).
