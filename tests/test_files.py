@@ -23,13 +23,28 @@ def test_malformed_json_line_becomes_null_row(spark):
     _write(d, "part-0.json", GOOD + "\n" + GOOD[:40] + "\n" + GOOD.replace("u1", "u2") + "\n")
     rows, bad = FS.read_trade_json(spark, d)
     got = rows.collect()
-    assert len(got) == 3 and bad.first().malformed == 1
+    assert len(got) == 3 and bad.get == {"lines": 3, "malformed": 1}
     assert sum(all(v is None for v in r) for r in got) == 1
     good = [r for r in got if r.uuid == "u1"][0]
     assert good.trade_timestamp == dt.datetime(2024, 5, 6, 14, 0, 0, 123456)
     assert good.conditions == ["1", None] and good.seq == 7
 
 
+def test_daily_files_set_malformed_lines_aside(spark):
+    d = local_path(run_dir(spark, "days"))
+    # Made up for the test: lines cut short, doubled, or no object.
+    bad = [GOOD[:-1], GOOD + GOOD, "[1]", "text"]
+    _write(os.path.join(d, "ingest_date=2024-05-06"), "a.txt", "\n".join([GOOD, *bad, GOOD]) + "\n")
+    _write(os.path.join(d, "ingest_date=2024-05-07"), "b.txt", GOOD.replace("u1", "u2") + "\n")
+    out = run_dir(spark, "loaded")
+    counts = {str(r.ingest_date): tuple(r)[1:] for r in FS.load_daily_trade_files(spark, d, out).collect()}
+    assert counts == {"2024-05-06": (6, 2, 4), "2024-05-07": (1, 1, 0)}
+    aside = spark.read.parquet(f"{out}/malformed=true").collect()
+    assert sorted(r.line for r in aside) == sorted(bad) and all(r.file.endswith("a.txt") for r in aside)
+    loaded = spark.read.parquet(f"{out}/malformed=false").collect()
+    assert sorted(r.uuid for r in loaded) == ["u1", "u1", "u2"] and loaded[0].conditions == ["1", None]
+
+
 def test_tree_scan_reads_json_at_any_depth_only(spark):
     d = local_path(run_dir(spark, "json-tree"))
     _write(d, "a.json", GOOD + "\n")

@@ -60,19 +60,24 @@ _IS_OBJECT = "coalesce(schema_of_variant(_v) LIKE 'OBJECT%', false)"
 _TYPE_IS_STRING = "coalesce(schema_of_variant(variant_get(_v, '$.type')) = 'STRING', false)"
 
 
+def with_whole_json(df: DataFrame, text: str) -> DataFrame:
+    """Add ``_v``: the text's JSON value, null unless the text is that one value and nothing else."""
+    # The parser stops after the first value and doesn't look at the rest. Only a text that is one
+    # whole JSON value makes an array of exactly two items, itself and its own hash.
+    return (df.withColumn("_hash", F.sha2(F.col(text), 256))
+            .withColumn("_pair", F.expr(f"try_variant_get(try_parse_json(concat('[', {text}, ',\"', _hash, '\"]')), "
+                                        "'$', 'array<variant>')"))
+            .withColumn("_v", F.expr("CASE WHEN size(_pair) = 2 AND try_variant_get(_pair[1], '$', 'string') = _hash "
+                                     "THEN _pair[0] END")).drop("_hash", "_pair"))
+
+
 def with_variant(frames: DataFrame, payload: str = "payload") -> DataFrame:
     """Parse the payload once into ``_v``, and each data element's field kinds into ``_k``.
 
     Of a key that an object repeats, the last value counts; the session is set to allow such keys.
     """
     frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    # The parser stops after the first value and doesn't look at the rest. Only a payload that is one
-    # whole JSON value makes an array of exactly two items, itself and its own hash.
-    v = (frames.withColumn("_hash", F.sha2(F.col(payload), 256))
-         .withColumn("_pair", F.expr(f"try_variant_get(try_parse_json(concat('[', {payload}, ',\"', _hash, '\"]')), "
-                                     "'$', 'array<variant>')"))
-         .withColumn("_v", F.expr("CASE WHEN size(_pair) = 2 AND try_variant_get(_pair[1], '$', 'string') = _hash "
-                                  "THEN _pair[0] END")).drop("_hash", "_pair"))
+    v = with_whole_json(frames, payload)
     return v.withColumn("_k", F.expr(
         f"CASE WHEN {_IS_OBJECT} THEN transform(try_variant_get(_v, '$.data', 'array<variant>'), "
         f"e -> {_element_kinds('e')}) END"))

@@ -7,10 +7,11 @@ and a read under any session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelens.functions.frames import with_whole_json
 from tradelens.functions.timefns import parse_iso_timestamp
 from tradelens.operators import daily as D
 from tradelens.schemas import DAILY_CSV, SNAPSHOT, TRADE, TRADE_COLUMNS
@@ -27,31 +28,47 @@ def write_trade_json(trades: DataFrame, path: str, max_records: int | None = Non
     w.json(path)
 
 
-def read_trade_json(spark: SparkSession, path: str, recursive: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(rows, malformed): landed trades read with the declared schema.
+def read_trade_json(spark: SparkSession, path: str, recursive: bool = False) -> tuple[DataFrame, Observation]:
+    """(rows, counts): landed trades read with the declared schema.
 
-    A line that is not valid JSON becomes a row of nulls; ``malformed`` counts
-    those lines (a lazy text scan of the same files, since Spark will not
-    query the corrupt-record column alone). With ``recursive``, every
-    ``*.json`` file under the folder tree is read, at any depth, and other
-    files are ignored.
+    A line that is not valid JSON becomes a row of nulls. ``counts.get`` tells, once the rows have been
+    read, how many ``lines`` there were and how many ``malformed`` ones. With ``recursive``, every
+    ``*.json`` file under the folder tree is read, at any depth, and other files are ignored.
     """
     schema = T.StructType([*TRADE.fields, T.StructField(CORRUPT, T.StringType(), True)])
     r = (spark.read.schema(schema).option("mode", "PERMISSIVE")
          .option("columnNameOfCorruptRecord", CORRUPT).option("timestampFormat", ISO_MICROS))
     if recursive:
         r = r.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
-    raw = r.json(path)
-    bad = F.col(CORRUPT).isNotNull()
-    rows = raw.select(*[F.when(bad, F.lit(None).cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
-                        for f in TRADE.fields])
-    t = spark.read
-    if recursive:
-        t = t.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
-    lines = t.text(path)
-    malformed = lines.agg(F.count(F.when(F.expr("try_parse_json(value) IS NULL AND trim(value) <> ''"), 1))
-                          .alias("malformed"))
-    return rows, malformed
+    counts, bad = Observation(), F.col(CORRUPT).isNotNull()
+    raw = r.json(path).observe(counts, F.count(F.lit(1)).alias("lines"), F.count(F.when(bad, 1)).alias("malformed"))
+    return raw.select(*[F.when(~bad, F.col(f.name)).alias(f.name) for f in TRADE.fields]), counts
+
+
+def load_trade_json(spark: SparkSession, path: str, table: str, counts_out: str) -> DataFrame:
+    """Read landed trades into a Parquet ``table`` and write the counts of the same read to ``counts_out``."""
+    rows, counts = read_trade_json(spark, path)
+    rows.write.parquet(table)
+    spark.createDataFrame([counts.get], "lines long, malformed long").write.json(counts_out)
+    return spark.read.schema(TRADE).parquet(table)
+
+
+def load_daily_trade_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load trade files from folders named ``ingest_date=<day>``; returns the counts of each day.
+
+    A line that isn't one complete JSON object gives no trade, not even a partial one. One pass writes
+    loaded trades to ``out/malformed=false`` and, unchanged and with the file they came from, the other
+    lines to ``out/malformed=true``. Blank lines count as malformed.
+    """
+    lines = with_whole_json(spark.read.text(path).select("ingest_date", "value", F.col("_metadata.file_path").alias("file")),
+                            "value")
+    bad = ~F.expr("coalesce(schema_of_variant(_v) LIKE 'OBJECT%', false)")
+    trade = F.when(~bad, F.from_json("value", TRADE, {"timestampFormat": ISO_MICROS}))
+    (lines.select("ingest_date", bad.alias("malformed"), trade.alias("t"), F.when(bad, F.col("value")).alias("line"), "file")
+     .select("malformed", "ingest_date", "t.*", "line", "file").write.partitionBy("malformed", "ingest_date").parquet(out))
+    return (spark.read.parquet(out).groupBy(F.col("ingest_date").cast("date").alias("ingest_date"))
+            .agg(F.count("*").alias("n_lines"), F.count_if(~F.col("malformed").cast("boolean")).alias("n_trades"),
+                 F.count_if(F.col("malformed").cast("boolean")).alias("n_malformed")))
 
 
 def compact_json_lines(spark: SparkSession, src: str, dst: str, n_files: int) -> None:
