@@ -172,3 +172,18 @@ def test_prediction_csv_round_trip(spark, tiny):
     files = back.select(F.input_file_name().alias("f"), "symbol").distinct().groupBy("symbol").count().collect()
     assert all(r["count"] == 1 for r in files)
     assert min(r.idx for r in back.collect()) == 9
+
+
+def test_side_by_side_training_equals_training_alone():
+    rng = np.random.default_rng(8)
+    starts = [L.init_params(seed, units=5) for seed in range(3)]
+    x, y = rng.normal(size=(3, 10, 10, 3)), rng.normal(size=(3, 10))  # the last batch of four is short
+    for clip in (None, 0.5):
+        w = np.stack([L.pack(p) for p in starts])
+        totals = L.train_side_by_side(w, np.zeros_like(w), np.zeros_like(w), 0, x, y, 5, epochs=3, clip_norm=clip)
+        for k, start in enumerate(starts):
+            p, shapes = dict(start), {name: a.shape for name, a in start.items()}
+            opt = L.Adam(p, clip_norm=clip)
+            assert totals[k] == pytest.approx([L.train_epoch(p, opt, x[k], y[k], 4) for _ in range(3)], rel=1e-9)
+            got = L.unpack(w[k], shapes)
+            assert all(np.allclose(got[name], p[name], rtol=1e-9, atol=1e-12) for name in p)
