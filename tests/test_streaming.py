@@ -185,3 +185,16 @@ def test_chunks_are_processed_once(spark):
     assert got == [("2024-05-06.csv", 3, 0), ("2024-05-07.csv", 2, 1)]
     rows = FD.chunk_stream(spark, folder, columns=cols)
     assert rows.isStreaming
+
+
+def test_json_sink_deals_a_backlog_to_tasks(spark):
+    src, out = run_dir(spark, "one-file"), run_dir(spark, "dealt-json")
+    rows = (spark.range(0, 900, 1, 1).selectExpr(
+        "cast(id AS string) AS uuid", "1.5D AS price", "'A' AS symbol", "timestamp_seconds(id) AS trade_timestamp",
+        "2D AS volume", "timestamp_seconds(id) AS ingest_timestamp", "id AS seq", "array('1', NULL) AS conditions"))
+    rows.write.parquet(src)
+    TS.json_sink(C.table_stream(spark, src, TRADE), out, run_dir(spark, "dealt-ck"), tasks=3)
+    back = spark.read.schema(TRADE).json(out)
+    files = back.groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")).count().collect()
+    assert sorted(r["count"] for r in files) == [300, 300, 300]
+    assert sorted(r.seq for r in back.collect()) == list(range(900))

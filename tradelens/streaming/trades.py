@@ -12,9 +12,15 @@ from tradelens.streaming.live import merge_bars
 from tradelens.streaming.common import run, trigger_kwargs, write_batch_partition
 
 
-def json_sink(stream: DataFrame, out: str, checkpoint: str, max_records: int = 100, trigger=None):
-    """Append trades as JSON lines, at most ``max_records`` per file, committed by checkpoint."""
-    q = (stream.select(*TRADE_COLUMNS).writeStream.format("json").option("path", out)
+def json_sink(stream: DataFrame, out: str, checkpoint: str, max_records: int = 100, trigger=None,
+              tasks: int | None = None):
+    """Append trades as JSON lines, at most ``max_records`` per file, committed by checkpoint.
+
+    Small files take far longer to write than their rows to read. ``tasks`` deals a backlog's rows evenly to so
+    many tasks, however few files it comes in.
+    """
+    rows = stream.select(*TRADE_COLUMNS)
+    q = ((rows.repartition(tasks) if tasks else rows).writeStream.format("json").option("path", out)
          .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", max_records)
          .option("timestampFormat", ISO_MICROS).outputMode("append")
          .trigger(**trigger_kwargs(trigger)).start())
