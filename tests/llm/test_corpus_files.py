@@ -77,6 +77,16 @@ def test_words_encode_as_their_text():
         assert cache.encode(texts, 9).to_pylist() == [[*e.ids, 9] for e in wanted]
 
 
+def test_words_without_room_encode_alike(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER), encoding="utf-8") as file:
+        cache = token_planes.WordCache(file.read())
+    monkeypatch.setattr(token_planes, "MAX_CHARS", 12)
+    for text in ("the first words", "other words " + "x" * 50 + " the", "", "words first, other last", "the first words"):
+        wanted = cache.tokenizer.encode(text, add_special_tokens=False).ids
+        assert cache.encode([text, text], 9).to_pylist() == [[*wanted, 9]] * 2
+        assert sum(map(len, cache.known)) <= 12 and len(cache.sizes) == len(cache.known)
+
+
 def test_stored_token_ids(spark, tiny, odd_rows):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text").collect()
     check_tokens(jobs.store_token_ids(spark, tiny).orderBy("start").collect(), sorted(docs))

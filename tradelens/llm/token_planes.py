@@ -17,8 +17,10 @@ import os
 import re
 import uuid
 import zlib
+from collections import defaultdict
 from dataclasses import asdict, dataclass
-from itertools import chain
+from itertools import chain, count, islice
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +44,8 @@ READ_IDS = 16 * BLOCK
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 LATIN = "A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f"
 WORDS = re.compile(f"[{SPACE}]*(?:[{LATIN}]+(?=[!-@\\[-`{{-~])|[^{SPACE}]+)|[{SPACE}]+")
-MAX_WORDS = 300_000
-BATCH_CHARS = 4_000_000
+MAX_CHARS = 3_000_000
+BATCH_CHARS = 2_000_000
 
 
 class WordCache:
@@ -51,6 +53,7 @@ class WordCache:
 
     A byte-level tokenizer always splits before white space that follows other text, and between a letter
     and a mark that follows it, so the ids of such words, joined, are the ids of the text.
+    Words are numbered as they come; ``ids`` holds their ids end to end and ``sizes`` how many each has.
     """
 
     def __init__(self, definition: str):
@@ -58,24 +61,39 @@ class WordCache:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: defaultdict[str, int] = defaultdict()
+        self.chars = 0
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def encode(self, texts: list[str], end_id: int) -> pa.ListArray:
         """Ids of each text and ``end_id`` after them."""
         split = [WORDS.findall(text) for text in texts]
-        words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        ids = list(map(self.known.get, distinct))
-        new = [i for i, known in enumerate(ids) if known is None]
-        encoded = self.tokenizer.encode_batch_fast([distinct[i] for i in new], add_special_tokens=False)
-        for i, word in zip(new, encoded):
-            ids[i] = tuple(word.ids)
-        if len(self.known) < MAX_WORDS:  # common words come early
-            self.known.update((distinct[i], ids[i]) for i in new if len(distinct[i]) < 40)
-        ends = np.cumsum([len(words) for words in split]) + np.arange(1, len(texts) + 1)
-        order = np.full(ends[-1], len(distinct))  # the word after the last is the end id
-        order[np.delete(np.arange(len(order)), ends - 1)] = words.indices.to_numpy()
-        return joined_lists([*ids, (end_id,)], order, ends)
+        ends = np.cumsum([len(words) + 1 for words in split])
+        before = len(self.known)
+        self.known.default_factory = count(before).__next__
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, ends[-1] - len(texts))
+        del split
+        new = list(islice(self.known, before, None))
+        sizes, ids = [self.sizes], [self.ids]
+        for at in range(0, len(new), 10_000):  # what the tokenizer returns is far larger than the ids in it
+            encoded = self.tokenizer.encode_batch_fast(new[at:at + 10_000], add_special_tokens=False)
+            sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter(chain.from_iterable(map(attrgetter("ids"), encoded)), np.int32, sizes[-1].sum()))
+        sizes, ids = np.concatenate([*sizes, [1]]), np.concatenate([*ids, np.array([end_id], np.int32)])
+        order = np.full(ends[-1], len(self.known))  # the word after the last is the end id
+        order[np.delete(np.arange(len(order)), ends - 1)] = numbers
+        self._keep(new, before, ids, sizes)
+        return joined_lists(ids, sizes, order, ends)
+
+    def _keep(self, new: list[str], before: int, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Keep the first of the new words, as far as there is room: common words come early."""
+        chars = self.chars + np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
+        kept = int(np.searchsorted(chars, MAX_CHARS, "right"))
+        for _ in range(len(new) - kept):
+            self.known.popitem()
+        self.chars = int(chars[kept - 1]) if kept else self.chars
+        self.sizes = sizes[:before + kept]
+        self.ids = ids[:self.sizes.sum()]
 
 
 _caches: dict[str, WordCache] = {}
@@ -89,13 +107,12 @@ def _cache(definition: str) -> WordCache:
     return _caches[definition]
 
 
-def joined_lists(lists: list[tuple[int, ...]], order: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    """The lists in ``order``, end to end, cut after each of the positions ``ends`` of that order."""
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    flat = np.fromiter(chain.from_iterable(lists), np.int32, sizes.sum())
-    stops = np.cumsum(sizes[order])
-    shift = (np.cumsum(sizes) - sizes)[order] - (stops - sizes[order])
-    values = flat[np.arange(stops[-1]) + np.repeat(shift, sizes[order])]
+def joined_lists(flat: np.ndarray, sizes: np.ndarray, order: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """Lists that lie end to end in ``flat``, put in ``order`` and cut after each of the positions ``ends`` of that order."""
+    taken = sizes[order]
+    stops = np.cumsum(taken)
+    shift = (np.cumsum(sizes) - sizes)[order] - (stops - taken)
+    values = flat[np.arange(stops[-1]) + np.repeat(shift, taken)]
     return pa.ListArray.from_arrays(pa.array(np.append(0, stops[ends - 1]), pa.int32()), pa.array(values))
 
 
