@@ -187,3 +187,10 @@ def test_side_by_side_training_equals_training_alone():
             assert totals[k] == pytest.approx([L.train_epoch(p, opt, x[k], y[k], 4) for _ in range(3)], rel=1e-9)
             got = L.unpack(w[k], shapes)
             assert all(np.allclose(got[name], p[name], rtol=1e-9, atol=1e-12) for name in p)
+
+
+def test_moments_of_unused_weights_do_not_linger_as_subnormal_numbers():
+    w = np.repeat(L.pack(L.init_params(0, 3, 5))[None], 2, axis=0).astype(np.float32)
+    m, v = np.full_like(w, 1e-30), np.zeros_like(w)
+    L.train_side_by_side(w, m, v, 0, np.zeros((2, 40, 10, 3), np.float32), np.ones((2, 40), np.float32), 5, epochs=25)
+    assert not np.any((m != 0) & (np.abs(m) < np.finfo(np.float32).tiny))
