@@ -9,7 +9,8 @@ from oracle import assert_same
 from tradelens.model import lstm as L
 from tradelens.model import store as MS
 from tradelens.model import training as TR
-from tradelens.model.scoring import score_series, score_windows
+from tradelens.model.scoring import score_bars, score_series, score_windows, scoring_tasks
+from tradelens.operators import features as FT
 from tradelens.plans import model_jobs as J
 from tradelens.session import run_dir
 from tradelens.sources.tables import read_table
@@ -145,6 +146,26 @@ def test_series_scores_match_numpy(spark):
     assert score_series(spark, bars.limit(0), p).count() == 0
 
 
+def test_bars_are_scored_as_their_scaled_series(spark, monkeypatch):
+    rng, p = np.random.default_rng(4), L.init_params(6)
+    rows = [(s, dt.datetime(2024, 5, 6) + dt.timedelta(hours=i), *map(float, rng.normal(50, 5, 4)))
+            for s, n in (("A", 1100), ("B", 12), ("C", 9), (None, 11)) for i in range(n)]
+    bars = spark.createDataFrame(rows, "symbol string, trade_timestamp timestamp, low double, high double, "
+                                       "open double, close double").repartition(3, "close").checkpoint()
+    scaled = FT.zscore(bars)
+    want = {(r.symbol, r.pos): r[1:] for r in score_series(spark, scaled, p).collect()}
+    joins = []
+    monkeypatch.setattr(FT, "zscore_with", lambda *a, f=FT.zscore_with: joins.append(a[0]) or f(*a))
+    got = {(r.symbol, r.pos): r[1:] for r in score_bars(spark, bars, p).collect()}
+    assert len(joins) == 1 and "pos" in joins[0].columns  # numbered first, so the statistics are joined once
+    assert got.keys() == want.keys() and len(got) == 1091 + 3
+    assert all(got[k][:2] == want[k][:2] and np.allclose(got[k][2:], want[k][2:], rtol=1e-9) for k in want)
+
+
+def test_more_rows_make_longer_scoring_tasks():
+    assert [scoring_tasks(n, 8) for n in (0, 1, 9000, 2_000_000, 100_000_000)] == [1, 1, 2, 32, 763]
+
+
 def test_save_refuses_non_finite(spark):
     path = run_dir(spark, "test-model-store")
     p = L.init_params(0)

@@ -45,7 +45,13 @@ def score_windows(spark: SparkSession, windows: DataFrame, params: dict, keys=("
 
 
 BLOCK_ROWS = 1024
-TASK_ROWS = 8192
+TASK_ROWS = 8192  # the fewest rows worth a task
+FULL_TASK_ROWS = 131_072  # some seconds of work
+
+
+def scoring_tasks(n_rows: int, cores: int) -> int:
+    """How many tasks score ``n_rows`` rows: a few for each core, and more only where those would take very long."""
+    return max(1, min(math.ceil(n_rows / TASK_ROWS), 4 * cores), math.ceil(n_rows / FULL_TASK_ROWS))
 
 
 def score_series(spark: SparkSession, scaled: DataFrame, params: dict, keys=("symbol",), order: str = "trade_timestamp",
@@ -53,13 +59,33 @@ def score_series(spark: SparkSession, scaled: DataFrame, params: dict, keys=("sy
     """Score every window of ten consecutive rows of each key's series, cut where it is scored.
 
     Output: keys, ``order`` and ``pos`` of the window's last row, y_test (its ``target``) and y_pred.
+    """
+    placed = with_positions(scaled.dropna(subset=list(keys)), list(keys), order, duration_micros(width) * 4096)
+    return _score_placed(spark, placed, scaled.count(), params, list(keys), order, features, target)
+
+
+def score_bars(spark: SparkSession, bars: DataFrame, params: dict, keys=("symbol",), width="1 hour") -> DataFrame:
+    """Scale each key's series of ``bars`` by its own statistics and score it as ``score_series`` does.
+
+    Bars are counted and numbered before they are scaled, so they meet their statistics once, not for each of these
+    steps. They are read several times: give materialized ones.
+    """
+    keys = list(keys)
+    placed = with_positions(bars.dropna(subset=keys), keys, "trade_timestamp", duration_micros(width) * 4096)
+    scaled = FT.zscore_with(placed, FT.scaler_stats(bars, keys), keys)
+    return _score_placed(spark, scaled, bars.count(), params, keys, "trade_timestamp", FT.LIVE_FEATURES, "close")
+
+
+def _score_placed(spark, placed: DataFrame, n_rows: int, params: dict, keys: list[str], order: str, features,
+                  target: str) -> DataFrame:
+    """Score series whose rows have their position ``pos``.
+
     Series travel in blocks of rows, each with the nine rows before it, so windows, ten times as large, are never
-    shuffled and a long series is scored by many tasks. A task gets about ``TASK_ROWS`` rows: a
-    window costs far more time than its bytes suggest to adaptive execution.
+    shuffled and a long series is scored by many tasks. Their number follows the rows, since a window costs far more
+    time than its bytes suggest to adaptive execution.
     """
-    before, keys = FT.N_STEPS - 1, list(keys)
+    before = FT.N_STEPS - 1
     weights = spark.sparkContext.broadcast({k: np.asarray(v) for k, v in params.items()})
-    placed = with_positions(scaled.dropna(subset=keys), keys, order, duration_micros(width) * 4096)
     block, last = F.floor(F.col("pos") / BLOCK_ROWS), F.pmod("pos", F.lit(BLOCK_ROWS)) >= BLOCK_ROWS - before
     rows = placed.select(*keys, order, "pos", F.col(target).cast("double").alias("y_test"), *features,
                          F.explode(F.when(last, F.array(block, block + 1)).otherwise(F.array(block))).alias("_block"))
@@ -84,6 +110,6 @@ def score_series(spark: SparkSession, scaled: DataFrame, params: dict, keys=("sy
                 scored = ends.select(kept).filter(pa.array(whole))
                 yield from scored.append_column("y_pred", pa.array(L.forward(weights.value, windows))).to_batches()
 
-    tasks = max(1, math.ceil(scaled.count() / TASK_ROWS))
+    tasks = scoring_tasks(n_rows, spark.sparkContext.defaultParallelism)
     return (rows.repartition(tasks, *keys, "_block").sortWithinPartitions(*keys, "_block", "pos")
             .mapInArrow(run, T.StructType([*rows.select(kept).schema.fields, T.StructField("y_pred", T.DoubleType())])))

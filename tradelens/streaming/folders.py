@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.model.scoring import score_series, score_windows
+from tradelens.model.scoring import score_bars, score_windows
 from tradelens.operators import daily as D
 from tradelens.operators import features as FT
 from tradelens.operators.bars import ohlc_bars
@@ -136,10 +136,8 @@ def score_chunk_rows(spark: SparkSession, rows: DataFrame, params: dict, width="
     if "seq" not in t.columns:
         t = t.withColumn("seq", F.xxhash64("uuid"))
     keys = ["chunk", "symbol"]
-    # Bars are read by the statistics and the scaling: materialize them once
-    # rather than parse the chunk text again for each.
-    scaled = FT.zscore(ohlc_bars(t, width, ["chunk"]).checkpoint(), keys)
-    return score_series(spark, scaled, params, keys, width=width).drop("pos")
+    # Scoring reads the bars several times: materialize them once rather than parse the chunk text again for each.
+    return score_bars(spark, ohlc_bars(t, width, ["chunk"]).checkpoint(), params, keys, width=width).drop("pos")
 
 
 def predict_chunks(spark: SparkSession, folder: str, params: dict, store: str, metrics_out: str,
